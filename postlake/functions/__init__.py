@@ -94,6 +94,11 @@ def seconds_between(start, end) -> Column:
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / 1e6
 
 
+def hours_between(start, end) -> Column:
+    """Hours from ``start`` to ``end`` (zone-less timestamps) as a double."""
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / 3.6e9
+
+
 def title_length(title) -> Column:
     """Unicode code points of the title as given (untrimmed); null for null."""
     return F.length(_col(title))
@@ -104,10 +109,14 @@ def lower_text(c) -> Column:
     return F.lower(_col(c))
 
 
+def trim_white_space(c) -> Column:
+    """Remove leading and trailing Unicode white space."""
+    return F.regexp_replace(_col(c), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
+
+
 def normalize_title(c) -> Column:
     """Trim Unicode white space, collapse inner runs of it to one space, lower-case."""
-    trimmed = F.regexp_replace(_col(c), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", "")
-    return F.lower(F.regexp_replace(trimmed, r"\p{IsWhite_Space}+", " "))
+    return F.lower(F.regexp_replace(trim_white_space(c), r"\p{IsWhite_Space}+", " "))
 
 
 def word_tokens(c) -> Column:

@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 9) if abs(v) < 1e12 else float(f"{v:.12g}")
+        return float(f"{v:.10g}")
     if isinstance(v, datetime) and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     if hasattr(v, "asDict"):
