@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postlake import functions as PF
+from postlake.functions import sql_text as Q
 from postlake.operators import captures as C
 from postlake.operators import curate as K
 from postlake.schemas import NARROW_COLUMNS, POST_TYPED, WIDE_COLUMNS
@@ -113,10 +114,10 @@ def snapshot_rows(raw: DataFrame, community: str, day: str | None, columns: list
 def curate_wide_snapshot(spark: SparkSession, base_dir: str, community: str = HOT_COMMUNITY,
                          day: str | None = None, table: str = "curated_posts_wide") -> DataFrame:
     """Flagship: land one wide snapshot in the raw zone, curate, publish, catalogue."""
-    rows, day = snapshot_rows(tables.raw_wide(spark, base_dir), community, day, WIDE_COLUMNS)
-    ws = work_dir(spark, "curate_wide_snapshot")
-    raw_zone.land(rows, ws)
-    return transform(spark, raw_zone.partition_path(ws, community, day), f"{ws}/curated", table)
+    curated, ws = curated_snapshot(spark, base_dir, community, day, "curate_wide_snapshot")
+    path = f"{ws}/curated"
+    publish(curated, path, "curated_posts")
+    return catalog.register_table(spark, table, path)
 
 
 def curate_narrow_snapshot(spark: SparkSession, base_dir: str, community: str = HOT_COMMUNITY,
@@ -127,3 +128,173 @@ def curate_narrow_snapshot(spark: SparkSession, base_dir: str, community: str =
     raw_zone.land(rows, ws)
     return transform(spark, raw_zone.partition_path(ws, community, day), f"{ws}/curated", table,
                      layout="narrow")
+
+
+def curated_snapshot(spark: SparkSession, base_dir: str, community: str = HOT_COMMUNITY,
+                     day: str | None = None, name: str = "curated") -> tuple[DataFrame, str]:
+    """Land the current wide snapshot of (community, day), read it back from
+    the raw zone and curate it.  Returns the lazy curated rows and the work
+    folder; raises ``NoValidScore`` before anything is published."""
+    rows, day = snapshot_rows(tables.raw_wide(spark, base_dir), community, day, WIDE_COLUMNS)
+    ws = work_dir(spark, name)
+    raw_zone.land(rows, ws)
+    complete = K.drop_incomplete(raw_zone.read_wide(spark, raw_zone.partition_path(ws, community, day)))
+    lo, hi = checked_bounds(complete)
+    return curate(complete, lo, hi), ws
+
+
+def extract_listings_to_raw(spark: SparkSession, base_dir: str, n: int = 50) -> DataFrame:
+    """Daily extraction of every community-day to raw CSV; returns the landed rows."""
+    ws = work_dir(spark, "extract_listings_to_raw")
+    extract_to_raw(tables.captures(spark, base_dir), tables.runs(spark, base_dir), ws, n)
+    return read_landed(spark, ws)
+
+
+def backfill(captures: DataFrame, runs: DataFrame, root: str, first, last, n: int = 50,
+             months_per_write: int = 3) -> None:
+    """Re-extract and re-land the days first..last, a few months per write.
+
+    Each write replaces only its own partitions, so a stopped backfill can
+    be resumed (or repeated) and gives the same raw zone as one clean run."""
+    months = [m.isoformat() for m in _months(first, last)][::months_per_write]
+    for i, start in enumerate(months):
+        end = months[i + 1] if i + 1 < len(months) else None
+        cond = (F.col("snapshot_date") >= F.greatest(F.lit(start).cast("date"), F.lit(first))) & \
+               (F.col("snapshot_date") <= F.lit(last))
+        if end is not None:
+            cond = cond & (F.col("snapshot_date") < F.lit(end).cast("date"))
+        extract_to_raw(captures.where(cond), runs.where(cond), root, n)
+
+
+def _months(first, last):
+    import datetime as _dt
+    cur = _dt.date(first.year, first.month, 1)
+    while cur <= last:
+        yield cur
+        cur = _dt.date(cur.year + (cur.month == 12), cur.month % 12 + 1, 1)
+
+
+def backfill_raw_snapshots(spark: SparkSession, base_dir: str, first=None, last=None,
+                           n: int = 50) -> DataFrame:
+    """Re-land a range of days (default: the whole span) from the captures."""
+    cap, runs = tables.captures(spark, base_dir), tables.runs(spark, base_dir)
+    if first is None or last is None:
+        lo, hi = cap.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+        first, last = first or lo, last or hi
+    ws = work_dir(spark, "backfill_raw_snapshots")
+    backfill(cap, runs, ws, first, last, n)
+    return read_landed(spark, ws).where(F.col("snapshot_date").between(F.lit(first), F.lit(last)))
+
+
+def daily_extract_and_curate(spark: SparkSession, base_dir: str, day=None, n: int = 50) -> DataFrame:
+    """End-to-end daily run: land every community's listing of ``day``, then
+    curate each community's snapshot with its own bounds and publish one
+    Parquet partition per community.  A community without any valid score
+    is reported and left out; the others are still published."""
+    cap, runs = tables.captures(spark, base_dir), tables.runs(spark, base_dir)
+    if day is None:
+        day = cap.agg(F.max("snapshot_date")).first()[0]
+    ws = work_dir(spark, "daily_extract_and_curate")
+    on_day = F.col("snapshot_date") == F.lit(day)
+    extract_to_raw(cap.where(on_day), runs.where(on_day), ws, n)
+    landed = raw_zone.read_zone(spark, ws, "wide").where(F.col("snapshot_date") == str(day))
+    rows = landed.select("community", *WIDE_COLUMNS)
+    skipped_snapshots(rows, ["community"]).write.mode("overwrite").parquet(f"{ws}/skipped")
+    curated = curate_partitioned(rows, ["community"])
+    curated.write.mode("overwrite").partitionBy("community").parquet(f"{ws}/curated")
+    t = catalog.register_table(spark, "curated_daily", f"{ws}/curated", partitioned=["community"],
+                               schema=curated.schema)
+    return t.select("community", *WIDE_COLUMNS, "score_normalized")
+
+
+def publish_curated_files(spark: SparkSession, base_dir: str, num_files: int = 1,
+                          name: str = "curated_posts") -> DataFrame:
+    """Publish the flagship's curated rows as ``num_files`` stably named files."""
+    curated, ws = curated_snapshot(spark, base_dir, name="publish_curated_files")
+    path = f"{ws}/published"
+    publish(curated, path, name, num_files)
+    return spark.read.parquet(path)
+
+
+def register_curated_table(spark: SparkSession, base_dir: str,
+                           table: str = "curated_posts") -> DataFrame:
+    """Publish the curated rows and register them as catalog table ``table``."""
+    curated, ws = curated_snapshot(spark, base_dir, name="register_curated_table")
+    path = f"{ws}/published"
+    publish(curated, path, table)
+    return catalog.register_table(spark, table, path)
+
+
+DERBY_URL = "jdbc:derby:memory:postlake_warehouse;create=true"
+
+
+def load_curated_warehouse(spark: SparkSession, base_dir: str, url: str = DERBY_URL,
+                           table: str = "CURATED_POSTS") -> DataFrame:
+    """Load the curated rows into a warehouse table over JDBC (overwrite)."""
+    from postlake.sources.warehouse import load_warehouse, read_warehouse
+    curated, _ = curated_snapshot(spark, base_dir, name="load_curated_warehouse")
+    load_warehouse(curated, url, table)
+    return read_warehouse(spark, url, table)
+
+
+def export_curated_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the curated rows as CSV and read the files back as text."""
+    curated, ws = curated_snapshot(spark, base_dir, name="export_curated_csv")
+    path = f"{ws}/export"
+    csv.write_csv(curated, path)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in curated.columns])
+    return csv.read_csv(spark, path, schema)
+
+
+CURATE_WIDE_SNAPSHOT_SQL = """
+WITH s AS (SELECT * FROM raw_wide_rows WHERE community = 'clinchcraft' AND snapshot_date =
+             (SELECT max(snapshot_date) FROM raw_wide_rows WHERE community = 'clinchcraft')),
+c AS (SELECT *, __INT__ AS s FROM s WHERE landed_at = (SELECT max(landed_at) FROM s)
+        AND title IS NOT NULL AND url IS NOT NULL),
+b AS (SELECT min(s) AS lo, max(s) AS hi FROM c)
+SELECT __LOWER__ AS title, score, url, author, num_comments, created_utc, link_flair_text, upvote_ratio,
+       title_length, is_self, total_awards_received, over_18, distinguised, subreddit_subscribers,
+       CASE WHEN hi <> lo THEN CAST(s - lo AS DOUBLE) / (hi - lo) END AS score_normalized
+FROM c, b
+""".replace("__INT__", Q.sql(Q.LENIENT_INT32, "score")).replace("__LOWER__", Q.sql(Q.LOWER, "title"))
+
+CURATE_NARROW_SNAPSHOT_SQL = """
+WITH s AS (SELECT * FROM raw_narrow_rows WHERE community = 'clinchcraft' AND snapshot_date =
+             (SELECT max(snapshot_date) FROM raw_narrow_rows WHERE community = 'clinchcraft')),
+c AS (SELECT *, __INT__ AS s FROM s WHERE landed_at = (SELECT max(landed_at) FROM s)
+        AND title IS NOT NULL AND url IS NOT NULL),
+b AS (SELECT min(s) AS lo, max(s) AS hi FROM c)
+SELECT __LOWER__ AS title, score, url, num_comments, created,
+       CASE WHEN hi <> lo THEN CAST(s - lo AS DOUBLE) / (hi - lo) END AS score_normalized
+FROM c, b
+""".replace("__INT__", Q.sql(Q.LENIENT_INT32, "score")).replace("__LOWER__", Q.sql(Q.LOWER, "title"))
+
+PUBLISH_CURATED_FILES_SQL = CURATE_WIDE_SNAPSHOT_SQL
+REGISTER_CURATED_TABLE_SQL = CURATE_WIDE_SNAPSHOT_SQL
+LOAD_CURATED_WAREHOUSE_SQL = CURATE_WIDE_SNAPSHOT_SQL
+
+EXTRACT_LISTINGS_TO_RAW_SQL = """
+SELECT community, snapshot_date, NULLIF(title, '') AS title, score, url, __AUTHOR__ AS author, num_comments,
+       __EPOCH__ AS created_utc, link_flair_text, upvote_ratio, CAST(length(title) AS INTEGER) AS title_length,
+       is_self, total_awards_received, over_18, distinguished AS distinguised, subreddit_subscribers
+FROM (__LISTING__)
+""".replace("__AUTHOR__", Q.sql(Q.AUTHOR, "author")).replace(
+    "__EPOCH__", Q.sql(Q.EPOCH_UTC, "created_utc")).replace("__LISTING__", Q.DAILY_LISTING_SQL)
+BACKFILL_RAW_SNAPSHOTS_SQL = EXTRACT_LISTINGS_TO_RAW_SQL
+
+DAILY_EXTRACT_AND_CURATE_SQL = """
+WITH d AS (SELECT * FROM (__LISTING__) WHERE snapshot_date = (SELECT max(snapshot_date) FROM listing_captures)),
+c AS (SELECT * FROM d WHERE NULLIF(title, '') IS NOT NULL AND url IS NOT NULL),
+b AS (SELECT *, min(score) OVER (PARTITION BY community) AS lo, max(score) OVER (PARTITION BY community) AS hi FROM c)
+SELECT community, __LOWER__ AS title, CAST(score AS VARCHAR) AS score, url, __AUTHOR__ AS author,
+       CAST(num_comments AS VARCHAR) AS num_comments, strftime(__EPOCH__, '%Y-%m-%d %H:%M:%S') AS created_utc,
+       NULLIF(link_flair_text, '') AS link_flair_text, CAST(upvote_ratio AS VARCHAR) AS upvote_ratio,
+       CAST(length(title) AS VARCHAR) AS title_length, CASE WHEN is_self THEN 'True' ELSE 'False' END AS is_self,
+       CAST(total_awards_received AS VARCHAR) AS total_awards_received,
+       CASE WHEN over_18 THEN 'True' ELSE 'False' END AS over_18, NULLIF(distinguished, '') AS distinguised,
+       CAST(subreddit_subscribers AS VARCHAR) AS subreddit_subscribers,
+       CASE WHEN hi <> lo THEN CAST(score - lo AS DOUBLE) / (hi - lo) END AS score_normalized
+FROM b WHERE hi IS NOT NULL
+""".replace("__AUTHOR__", Q.sql(Q.AUTHOR, "author")).replace(
+    "__EPOCH__", Q.sql(Q.EPOCH_UTC, "created_utc")).replace("__LISTING__", Q.DAILY_LISTING_SQL).replace(
+    "__LOWER__", Q.sql(Q.LOWER, "title"))
