@@ -99,6 +99,17 @@ def hours_between(start, end) -> Column:
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / 3.6e9
 
 
+def ntz_to_instant(c) -> Column:
+    """A zone-less UTC wall-clock timestamp as an instant (TIMESTAMP), for
+    event-time watermarks and windows; independent of the session zone."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(EPOCH), _col(c)))
+
+
+def instant_to_ntz(c) -> Column:
+    """An instant back to zone-less UTC wall-clock time."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), F.expr(EPOCH))
+
+
 def title_length(title) -> Column:
     """Unicode code points of the title as given (untrimmed); null for null."""
     return F.length(_col(title))
