@@ -57,7 +57,7 @@ def capture_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     snapshot_date and read back."""
     d = C.dedup_captures(tables.captures(spark, base_dir))
     out = f"{work_dir(spark, 'capture_dedup')}/captures"
-    d.write.mode("overwrite").partitionBy("snapshot_date").parquet(out)
+    d.hint("rebalance", "snapshot_date").write.mode("overwrite").partitionBy("snapshot_date").parquet(out)
     back = spark.read.parquet(out)
     return back.select(*tables.captures(spark, base_dir).columns)
 
