@@ -148,7 +148,8 @@ def post_daily_fact(spark: SparkSession, base_dir: str) -> DataFrame:
              F.col("_l.listing_rank").alias("last_rank"), "best_rank", "captures")
     out = f"{work_dir(spark, 'post_daily_fact')}/fact"
     fact.hint("rebalance", "snapshot_date").write.mode("overwrite").partitionBy("snapshot_date").parquet(out)
-    t = catalog.register_table(spark, "post_daily_fact", out, partitioned=("snapshot_date",))
+    t = catalog.register_table(spark, "post_daily_fact", out, partitioned=("snapshot_date",),
+                               schema=fact.schema)
     return t.select("post_id", "snapshot_date", "community", "author_name", "score", "num_comments",
                     "upvote_ratio", "last_rank", "best_rank", "captures")
 

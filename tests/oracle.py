@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.8g}")
+        return 0.0 if abs(v) < 1e-9 else float(f"{v:.8g}")
     if isinstance(v, datetime) and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     if hasattr(v, "asDict"):
