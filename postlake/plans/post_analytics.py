@@ -132,9 +132,12 @@ FROM d GROUP BY post_id
 """
 
 
-def post_daily_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+def post_daily_fact(spark: SparkSession, base_dir: str,
+                    warehouse_url: str | None = "jdbc:derby:memory:postlake_warehouse;create=true",
+                    warehouse_table: str = "POST_DAILY_FACT") -> DataFrame:
     """Warehouse fact table: one row per post and day with end-of-day metrics,
-    written partitioned by snapshot_date and registered."""
+    written partitioned by snapshot_date, registered, and loaded into the
+    warehouse table over JDBC (skipped when ``warehouse_url`` is None)."""
     d = C.dedup_captures(tables.captures(spark, base_dir))
     payload = ["community", "score", "num_comments", "upvote_ratio", "listing_rank", "author"]
     fact = d.groupBy("post_id", "snapshot_date").agg(
@@ -150,6 +153,9 @@ def post_daily_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     fact.hint("rebalance", "snapshot_date").write.mode("overwrite").partitionBy("snapshot_date").parquet(out)
     t = catalog.register_table(spark, "post_daily_fact", out, partitioned=("snapshot_date",),
                                schema=fact.schema)
+    if warehouse_url:
+        from postlake.sources.warehouse import load_warehouse
+        load_warehouse(t, warehouse_url, warehouse_table)
     return t.select("post_id", "snapshot_date", "community", "author_name", "score", "num_comments",
                     "upvote_ratio", "last_rank", "best_rank", "captures")
 
