@@ -221,7 +221,7 @@ def author_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 AUTHOR_COHORTS_SQL = """
-WITH pm AS (SELECT post_id, arg_max(author.name, (captured_at, capture_id, -listing_rank)) AS author,
+WITH pm AS (SELECT post_id, arg_max_null(author.name, (captured_at, capture_id, -listing_rank)) AS author,
                    date_trunc('month', min(snapshot_date)) AS month
             FROM listing_captures GROUP BY post_id),
 a AS (SELECT DISTINCT author, CAST(month AS DATE) AS month FROM pm WHERE author IS NOT NULL),
