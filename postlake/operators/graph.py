@@ -54,27 +54,32 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     ``nodes`` has ``id``; ``edges`` has src, dst and a positive ``weight``,
     one row per unordered pair.  A node passes its rank to neighbours in
     proportion to edge weight; nodes without edges spread theirs evenly
-    over all nodes.  Iterates to the fixed point (scores sum to 1)."""
+    over all nodes.  Iterates to the fixed point (scores sum to 1).  Each
+    iteration runs one job, which also returns the change and the rank
+    held by nodes without edges for the next iteration."""
     n = nodes.count()
     both = _undirected(edges.select("src", "dst", "weight"))
     out_w = both.groupBy("src").agg(F.sum("weight").alias("_w"))
     share = both.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")).persist()
-    dangling = nodes.join(out_w.withColumnRenamed("src", "id"), "id", "left_anti").select("id").persist()
-    ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).persist()
+    flagged = nodes.select("id").join(out_w.select(F.col("src").alias("id"), F.lit(False).alias("_has")),
+                                      "id", "left")
+    flagged = flagged.select("id", F.col("_has").isNull().alias("dangling")).persist()
+    ranks = flagged.select("id", "dangling", F.lit(1.0 / n).alias("rank")).persist()
+    lost = flagged.where("dangling").count() / n
     for i in range(max_iter):
-        lost = dangling.join(ranks, "id").agg(F.sum("rank")).first()[0] or 0.0
-        flow = share.join(ranks.withColumnRenamed("id", "src"), "src").groupBy(
+        flow = share.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
         base = (1.0 - damping) / n + damping * lost / n
-        new = nodes.select("id").join(flow, "id", "left").select(
-            "id", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"))
+        new = flagged.join(flow, "id", "left").select(
+            "id", "dangling", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"))
         new = new.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else new.persist()
-        delta = new.join(ranks.withColumnRenamed("rank", "_old"), "id").agg(
-            F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        stats = new.join(ranks.select("id", F.col("rank").alias("_old")), "id").agg(
+            F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
+            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("lost")).first()
         ranks.unpersist()
-        ranks = new
-        if delta < tol:
+        ranks, lost = new, stats["lost"]
+        if stats["delta"] < tol:
             break
     share.unpersist()
-    dangling.unpersist()
-    return ranks
+    flagged.unpersist()
+    return ranks.select("id", "rank")
