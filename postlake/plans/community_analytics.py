@@ -108,18 +108,18 @@ def author_posting_sessions(spark: SparkSession, base_dir: str, gap_hours: int =
     """Each author's posts grouped into sessions split by quiet gaps.
 
     Two passes keep a prolific author from landing in one task: sessions
-    are first cut within (author, day), then the partial sessions (a few per
-    author-day) are merged across day boundaries."""
+    are first cut within (author, hour), then the partial sessions (at most
+    one or two per author-hour) are merged across hour boundaries."""
     p = _posts(spark, base_dir).where(F.col("author.name").isNotNull()).select(
         F.col("author.name").alias("author"), "community",
         PF.epoch_to_timestamp("created_utc").alias("t"))
     gap = gap_hours * 3600
     p = p.withColumn("_s", F.timestamp_diff("SECOND", F.expr(PF.EPOCH), F.col("t")))
-    p = p.withColumn("_day", F.to_date("t"))
-    w1 = Window.partitionBy("author", "_day").orderBy("_s")
+    p = p.withColumn("_bucket", F.floor(F.col("_s") / 3600))
+    w1 = Window.partitionBy("author", "_bucket").orderBy("_s")
     cut = p.withColumn("_new", F.coalesce((F.col("_s") - F.lag("_s").over(w1) > gap).cast("int"), F.lit(1)))
     cut = cut.withColumn("_seg", F.sum("_new").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
-    parts = cut.groupBy("author", "_day", "_seg").agg(
+    parts = cut.groupBy("author", "_bucket", "_seg").agg(
         F.min("_s").alias("_a"), F.max("_s").alias("_b"), F.count(F.lit(1)).alias("_n"),
         F.collect_set("community").alias("_c"))
     w2 = Window.partitionBy("author").orderBy("_a")

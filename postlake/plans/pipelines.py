@@ -274,9 +274,10 @@ REGISTER_CURATED_TABLE_SQL = CURATE_WIDE_SNAPSHOT_SQL
 LOAD_CURATED_WAREHOUSE_SQL = CURATE_WIDE_SNAPSHOT_SQL
 
 EXTRACT_LISTINGS_TO_RAW_SQL = """
-SELECT community, snapshot_date, NULLIF(title, '') AS title, score, url, __AUTHOR__ AS author, num_comments,
-       __EPOCH__ AS created_utc, link_flair_text, upvote_ratio, CAST(length(title) AS INTEGER) AS title_length,
-       is_self, total_awards_received, over_18, distinguished AS distinguised, subreddit_subscribers
+SELECT community, snapshot_date, NULLIF(title, '') AS title, score, NULLIF(url, '') AS url,
+       NULLIF(__AUTHOR__, '') AS author, num_comments, __EPOCH__ AS created_utc,
+       NULLIF(link_flair_text, '') AS link_flair_text, upvote_ratio, CAST(length(title) AS INTEGER) AS title_length,
+       is_self, total_awards_received, over_18, NULLIF(distinguished, '') AS distinguised, subreddit_subscribers
 FROM (__LISTING__)
 """.replace("__AUTHOR__", Q.sql(Q.AUTHOR, "author")).replace(
     "__EPOCH__", Q.sql(Q.EPOCH_UTC, "created_utc")).replace("__LISTING__", Q.DAILY_LISTING_SQL)
