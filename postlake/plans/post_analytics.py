@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from postlake import functions as PF
 from postlake.functions import sql_text as Q
 from postlake.operators import captures as C
-from postlake.session import work_dir
+from postlake.session import materialize, work_dir
 from postlake.sources import catalog, tables
 
 DEDUP_SQL = (
@@ -236,7 +236,7 @@ def listing_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     previous set to the next day and grouping, so no per-community state is
     gathered in one place."""
     listing = C.daily_listing(tables.captures(spark, base_dir), tables.runs(spark, base_dir))
-    sets = listing.select("community", "snapshot_date", "post_id").distinct()
+    sets = materialize(listing.select("community", "snapshot_date", "post_id").distinct())
     days = sets.select("community", "snapshot_date").distinct()
     w = Window.partitionBy("community").orderBy("snapshot_date")
     days = days.withColumn("prev_date", F.lag("snapshot_date").over(w)).where(F.col("prev_date").isNotNull())

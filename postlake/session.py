@@ -91,3 +91,14 @@ class FileSystem:
     def delete_own(self, p: str) -> None:
         """Delete a folder this job created itself during the current run."""
         self.fs.delete(self.path(p), True)
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For intermediate results that feed several branches of a plan: the
+    branches read the saved files instead of recomputing the shuffles
+    behind them, and a lost executor does not send the work back to the
+    start."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
