@@ -56,3 +56,36 @@ def test_hourly_counts_collapse_copies(spark):
     out = SC.hourly_capture_counts(spark, f"{ws}/in", f"{ws}/out", f"{ws}/ck").collect()
     assert [(r.window_start, r.rows, r.captures, r.posts, r.max_score) for r in out] == [
         (dt.datetime(2024, 1, 2, 10), 2, 1, 2, 8)]
+
+
+def _landing(spark, day, titles_scores):
+    from postlake.schemas import WIDE_COLUMNS
+    # Made-up raw records of an invented community; fields other than
+    # title, score and url are left empty.
+    rows = []
+    for title, score in titles_scores:
+        rec = {c: None for c in WIDE_COLUMNS}
+        rec.update(title=title, score=score, url=f"https://x.example/{title}")
+        rows.append(("demo", day, *[rec[c] for c in WIDE_COLUMNS]))
+    schema = "community string, snapshot_date string, " + ", ".join(f"{c} string" for c in WIDE_COLUMNS)
+    return spark.createDataFrame(rows, schema)
+
+
+def test_refresh_follows_newest_day_only(spark):
+    from postlake.sources import raw_zone
+    from postlake.streaming.raw_zone import refresh_curated
+    ws = work_dir(spark, "test_refresh")
+
+    def run():
+        table = refresh_curated(spark, f"{ws}/zone", "demo", f"{ws}/curated", "t_refresh", f"{ws}/ck")
+        return sorted((r.title, r.score_normalized) for r in table.collect())
+
+    raw_zone.land(_landing(spark, "2024-01-02", [("B", "0"), ("C", "10")]), f"{ws}/zone")
+    assert run() == [("b", 0.0), ("c", 1.0)]
+    raw_zone.land(_landing(spark, "2024-01-03", [("D", "5"), ("E", "15"), ("F", "10")]), f"{ws}/zone")
+    assert run() == [("d", 0.0), ("e", 1.0), ("f", 0.5)]
+    raw_zone.land(_landing(spark, "2024-01-01", [("A", "1"), ("Z", "2")]), f"{ws}/zone")
+    assert run() == [("d", 0.0), ("e", 1.0), ("f", 0.5)]
+    raw_zone.land(_landing(spark, "2024-01-03", [("G", "1"), ("H", "3")]), f"{ws}/zone")
+    assert run() == [("g", 0.0), ("h", 1.0)]
+    assert run() == [("g", 0.0), ("h", 1.0)]
