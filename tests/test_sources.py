@@ -91,3 +91,13 @@ def test_warehouse_load_replaces_and_keeps_on_empty(spark):
 def test_columns_constants():
     assert len(WIDE_COLUMNS) == 14 and WIDE_COLUMNS[12] == "distinguised"
     assert NARROW_COLUMNS == ["title", "score", "url", "num_comments", "created"]
+
+
+def test_listings_json_round_trip(spark, sf):
+    from postlake.sources.listings import read_listings, write_listings
+    from postlake.sources.tables import captures
+    src = captures(spark, sf)
+    path = work_dir(spark, "test_listings")
+    write_listings(src, path)
+    back = read_listings(spark, path).select(*src.columns)
+    assert sorted(back.collect(), key=str) == sorted(src.collect(), key=str)
