@@ -89,9 +89,14 @@ def curate_partitioned(df: DataFrame, by: list[str]) -> DataFrame:
     """Curate many snapshots at once with bounds per ``by`` group; groups
     without any valid score are left out (see ``skipped_snapshots``)."""
     complete = K.drop_incomplete(df)
-    scaled = K.normalize_within(complete, by)
-    valid = F.count(PF.lenient_int("score")).over(Window.partitionBy(*by))
-    return K.lower_title(scaled.withColumn("_valid", valid).where(F.col("_valid") > 0).drop("_valid"))
+    w = Window.partitionBy(*by)
+    s = PF.lenient_int("score")
+    # One window pass gives the bounds and the count of valid scores.
+    stats = complete.select("*", F.min(s).over(w).alias("_lo"), F.max(s).over(w).alias("_hi"),
+                            F.count(s).over(w).alias("_valid"))
+    scaled = stats.where(F.col("_valid") > 0).withColumn(
+        "score_normalized", K.scaled(s, F.col("_lo"), F.col("_hi")))
+    return K.lower_title(scaled.drop("_lo", "_hi", "_valid"))
 
 
 def skipped_snapshots(df: DataFrame, by: list[str]) -> DataFrame:
@@ -99,9 +104,24 @@ def skipped_snapshots(df: DataFrame, by: list[str]) -> DataFrame:
     return K.score_bounds(K.drop_incomplete(df), by).where(F.col("valid_scores") == 0).select(*by)
 
 
+def skipped_current_snapshots(raw: DataFrame, by: list[str]) -> DataFrame:
+    """Current snapshots (newest landing) with complete rows but no valid score.
+
+    Two small hash aggregates (per landing, then per snapshot) instead of a
+    window over every row, so the report costs one narrow shuffle."""
+    complete = F.col("title").isNotNull() & F.col("url").isNotNull()
+    per_landing = raw.groupBy(*by, "landed_at").agg(
+        F.count(F.when(complete, 1)).alias("kept"),
+        F.count(F.when(complete, PF.lenient_int("score"))).alias("valid"))
+    newest = per_landing.groupBy(*by).agg(
+        F.max_by(F.struct("kept", "valid"), F.col("landed_at")).alias("_n"))
+    return newest.where((F.col("_n.kept") > 0) & (F.col("_n.valid") == 0)).select(*by)
+
+
 # ---------------------------------------------------------------- jobs
 
-def snapshot_rows(raw: DataFrame, community: str, day: str | None, columns: list[str]) -> DataFrame:
+def snapshot_rows(raw: DataFrame, community: str, day: str | None,
+                  columns: list[str]) -> tuple[DataFrame, str]:
     """Rows of the newest landing of (community, day); ``day`` defaults to
     the community's newest snapshot_date."""
     rows = raw.where(F.col("community") == community)

@@ -73,3 +73,16 @@ def test_no_valid_score_keeps_previous_publication(spark):
     with pytest.raises(P.NoValidScore):
         P.checked_bounds(spark.createDataFrame([], schema))
     assert sorted(r["title"] for r in spark.table("t_prev").collect()) == ["a", "b"]
+
+
+def test_skipped_snapshots_follow_the_newest_landing(spark):
+    import datetime as dt
+    from postlake.plans.pipelines import skipped_current_snapshots
+    t1, t2 = dt.datetime(2024, 1, 1, 1), dt.datetime(2024, 1, 2, 1)
+    rows = [("c", "d1", t1, "a", "u", "5"), ("c", "d1", t2, "a", "u", "abc"),   # newest landing has no score
+            ("c", "d2", t1, "a", "u", "x"), ("c", "d2", t2, "a", "u", "7"),     # newest landing is fine
+            ("c", "d3", t1, None, "u", "abc")]                                  # nothing complete
+    df = spark.createDataFrame(rows, "community string, snapshot_date string, landed_at timestamp_ntz, "
+                                     "title string, url string, score string")
+    got = [tuple(r) for r in skipped_current_snapshots(df, ["community", "snapshot_date"]).collect()]
+    assert got == [("c", "d1")]
