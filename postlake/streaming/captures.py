@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from postlake import functions as PF
 from postlake.operators import captures as C
 from postlake.schemas import LISTING_CAPTURES
-from postlake.streaming.common import file_stream, latest_versions, run_available, upsert_log_writer
+from postlake.streaming.common import (file_stream, large_state, latest_versions, run_available,
+                                       upsert_log_writer)
 
 
 def ingest_captures(spark: SparkSession, source: str, bronze: str, checkpoint: str,
@@ -21,6 +22,7 @@ def ingest_captures(spark: SparkSession, source: str, bronze: str, checkpoint: s
     state store, so copies arriving in later micro-batches or after a restart
     are dropped.  No watermark: a capture may arrive days after its day and
     is never discarded as late."""
+    large_state(spark)
     stream = file_stream(spark, source, LISTING_CAPTURES, max_files=max_files)
     deduped = stream.dropDuplicates(["capture_id", "listing_rank"])
     writer = (deduped.writeStream.format("parquet").outputMode("append")
@@ -84,6 +86,7 @@ def post_latest_state_stream(spark: SparkSession, source: str, out: str, checkpo
     ``max_by``.  Updated posts of each micro-batch go to the upsert log."""
     payload = ["community", "title", "url", "author_name", "score", "num_comments",
                "upvote_ratio", "last_snapshot", "last_captured_at"]
+    large_state(spark)
     stream = file_stream(spark, source, LISTING_CAPTURES, max_files=max_files).select(
         "post_id", "capture_id", "listing_rank", "captured_at", "community", "title", "url",
         F.col("author.name").alias("author_name"), "score", "num_comments", "upvote_ratio",

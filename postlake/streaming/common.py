@@ -9,6 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def large_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk of the executors,
+    snapshotted to the checkpoint) rather than on the JVM heap, for jobs
+    whose state grows with the number of keys ever seen.  Applies to
+    queries started afterwards, unless the session already chose a provider."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                 max_files: int | None = None, **options) -> DataFrame:
     """A file-source stream with an explicit schema, oldest files first."""
