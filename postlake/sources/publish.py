@@ -1,8 +1,9 @@
 """Publish a result as a fixed number of Parquet files with stable names.
 
 Steps: write to a staging folder next to the target, rename the part files
-to ``<name>`` (one file) or ``<name>-00000`` .. (several), check every rename
-and the file count, then swap the staging folder in place of the target.
+to ``<name>`` (one file) or ``<name>-00000`` .. (several), check every rename,
+the file count and the row count, then swap the staging folder in place of
+the target.
 Readers see either the previous publication or the new one; a failure
 before the swap leaves the previous publication complete.
 """
@@ -11,7 +12,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from postlake.session import FileSystem
 
@@ -33,8 +35,10 @@ def publish(df: DataFrame, path: str, name: str, num_files: int = 1) -> list[str
     token = uuid.uuid4().hex[:12]
     staging = f"{path}._staging-{token}"
     fs = FileSystem(spark, path)
+    seen = Observation(f"publish_{token}")
     try:
-        df.repartition(num_files).write.mode("errorifexists").parquet(staging)
+        df.repartition(num_files).observe(seen, F.count(F.lit(1)).alias("rows")) \
+            .write.mode("errorifexists").parquet(staging)
         parts = [p for p in fs.list_files(staging) if p.rsplit("/", 1)[-1].startswith("part-")]
         if len(parts) != num_files:
             # Spark skips files for empty partitions when the data is empty.
@@ -46,6 +50,10 @@ def publish(df: DataFrame, path: str, name: str, num_files: int = 1) -> list[str
                          if p.endswith(".parquet"))
         if written != sorted(names):
             raise RuntimeError(f"unexpected files after rename: {written}")
+        # Row count from the Parquet footers against the rows the write saw.
+        stored, expected = spark.read.parquet(staging).count(), seen.get.get("rows", 0)
+        if stored != expected:
+            raise RuntimeError(f"staging holds {stored} rows, expected {expected}")
     except Exception:
         if fs.exists(staging):
             fs.delete_own(staging)
