@@ -199,10 +199,16 @@ def stratified_post_sample(spark: SparkSession, base_dir: str, k: int = 100, see
     The ``row_number`` filter becomes a group limit before the shuffle."""
     cap = tables.captures(spark, base_dir)
     latest = C.latest_appearance(cap, ["community", "title", "score"])
-    key = F.xxhash64(F.col("post_id"), F.lit(seed))
-    w = Window.partitionBy("community").orderBy(key, F.col("post_id"))
-    return latest.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).select(
-        "community", "post_id", "title", "score")
+    return stratified_sample(latest, k, seed).select("community", "post_id", "title", "score")
+
+
+def stratified_sample(posts: DataFrame, k: int, seed: int, by: str = "community",
+                      key: str = "post_id") -> DataFrame:
+    """Up to k rows per ``by`` group, uniformly without replacement: the k
+    smallest seeded hashes of ``key`` (ties broken by the key itself)."""
+    h = F.xxhash64(F.col(key), F.lit(seed))
+    w = Window.partitionBy(by).orderBy(h, F.col(key))
+    return posts.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= k).drop("_n")
 
 
 def author_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -68,3 +68,23 @@ def test_session_gap_of_exactly_six_hours_stays(spark, tmp_path):
     spark.createDataFrame(rows, LISTING_CAPTURES).write.parquet(str(tmp_path / "listing_captures.parquet"))
     got = sorted((r.posts, r.communities) for r in CA.author_posting_sessions(spark, str(tmp_path)).collect())
     assert got == [(1, 1), (2, 1)]
+
+
+def test_stratified_sample_is_uniform(spark):
+    from collections import Counter
+    # Made-up post ids in two invented communities.
+    rows = [(f"p{i}", "big") for i in range(300)] + [(f"s{i}", "small") for i in range(40)]
+    posts = spark.createDataFrame(rows, "post_id string, community string")
+    seeds = 30
+    counts = Counter()
+    for seed in range(seeds):
+        picked = CA.stratified_sample(posts, 100, seed).collect()
+        per = Counter(r.community for r in picked)
+        assert per == {"big": 100, "small": 40}
+        counts.update(r.post_id for r in picked if r.community == "big")
+    # Each post of the big community is picked with probability 1/3 per seed.
+    observed = [counts.get(f"p{i}", 0) for i in range(300)]
+    expected = seeds / 3
+    chi2 = sum((o - expected) ** 2 / expected for o in observed)
+    # 299 degrees of freedom: mean 299, standard deviation about 24.5.
+    assert chi2 < 299 + 5 * 24.5
