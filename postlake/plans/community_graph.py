@@ -1,9 +1,13 @@
 """Community graph jobs: communities linked through shared authors.
 
-The author → community pairs are reduced to distinct pairs before the self
-join on author, so each author contributes one row per community, and the
-pair counts are pre-aggregated on the map side.  Adaptive execution splits
-the join partition of an author active in very many communities.
+The edge list is the set of community pairs with their shared-author count,
+so its size is bounded by the number of community pairs, not by the number
+of posts.  The capture log is first reduced to distinct (author, community)
+rows, so however many posts an author has, they contribute at most one row
+per community to the join on author; the pair counts are then combined on
+the map side before the shuffle.  An author active in very many
+communities makes one large join partition, which adaptive execution's
+skew handling splits across tasks.
 """
 
 from __future__ import annotations
