@@ -50,10 +50,48 @@ def upsert_log_writer(out: str):
     return write
 
 
+def _base_batch(spark: SparkSession, out: str) -> int | None:
+    from postlake.session import FileSystem
+    fs = FileSystem(spark, out)
+    bases = [p.rsplit("=", 1)[-1] for p in fs.list_dirs(f"{out}/base") if "upto=" in p]
+    return max(int(b) for b in bases) if bases else None
+
+
 def latest_versions(spark: SparkSession, out: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Serving view of an upsert log: the newest version of every key."""
+    """Serving view of an upsert log: the newest version of every key.
+
+    Reads the newest compacted base (if any) and only the log batches after
+    it; the batch number is a partition column, so older batches are pruned
+    from the scan."""
+    from postlake.session import FileSystem
     full = T.StructType(list(schema.fields)).add("batch", T.LongType())
+    if not FileSystem(spark, out).exists(f"{out}/log"):
+        return spark.createDataFrame([], schema)
     log = spark.read.schema(full).parquet(f"{out}/log")
+    base_batch = _base_batch(spark, out)
+    if base_batch is not None:
+        base = spark.read.schema(full).parquet(f"{out}/base/upto={base_batch}")
+        log = base.unionByName(log.where(F.col("batch") > base_batch))
     cols = [f.name for f in schema.fields if f.name not in keys]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_v"))
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols, "batch"), F.col("batch")).alias("_v"))
     return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in cols])
+
+
+def compact_log(spark: SparkSession, out: str, keys: Sequence[str], schema: T.StructType) -> int:
+    """Fold the upsert log into a new base: one row per key with the batch
+    its version came from.  Later reads start from this base.  Returns the
+    newest batch folded in."""
+    full = T.StructType(list(schema.fields)).add("batch", T.LongType())
+    upto = spark.read.schema(full).parquet(f"{out}/log").agg(F.max("batch")).first()[0]
+    if upto is None:
+        return -1
+    cols = [f.name for f in schema.fields if f.name not in keys]
+    batches = spark.read.schema(full).parquet(f"{out}/log").where(F.col("batch") <= upto)
+    base_batch = _base_batch(spark, out)
+    if base_batch is not None:
+        batches = spark.read.schema(full).parquet(f"{out}/base/upto={base_batch}").unionByName(
+            batches.where(F.col("batch") > base_batch))
+    folded = batches.groupBy(*keys).agg(F.max_by(F.struct(*cols, "batch"), F.col("batch")).alias("_v"))
+    folded = folded.select(*keys, *[F.col("_v")[c].alias(c) for c in cols], F.col("_v.batch").alias("batch"))
+    folded.repartition(*keys).write.mode("errorifexists").parquet(f"{out}/base/upto={upto}")
+    return int(upto)

@@ -89,3 +89,18 @@ def test_refresh_follows_newest_day_only(spark):
     raw_zone.land(_landing(spark, "2024-01-03", [("G", "1"), ("H", "3")]), f"{ws}/zone")
     assert run() == [("g", 0.0), ("h", 1.0)]
     assert run() == [("g", 0.0), ("h", 1.0)]
+
+
+def test_compacted_log_serves_the_same_rows(spark):
+    from postlake.streaming.common import compact_log, latest_versions
+    ws = work_dir(spark, "test_compact")
+    t1, t2, t3 = (dt.datetime(2024, 1, d, 9) for d in (1, 2, 3))
+    _write(spark, [_row("a", 1, 1, 5, t1, t1.date()), _row("b", 1, 2, 3, t1, t1.date())], f"{ws}/in")
+    SC.post_latest_state_stream(spark, f"{ws}/in", f"{ws}/out", f"{ws}/ck")
+    _write(spark, [_row("a", 2, 1, 9, t2, t2.date())], f"{ws}/in")
+    before = sorted(SC.post_latest_state_stream(spark, f"{ws}/in", f"{ws}/out", f"{ws}/ck").collect())
+    assert compact_log(spark, f"{ws}/out", ["post_id"], SC.POST_STATE) >= 1
+    assert sorted(latest_versions(spark, f"{ws}/out", ["post_id"], SC.POST_STATE).collect()) == before
+    _write(spark, [_row("b", 3, 4, 1, t3, t3.date())], f"{ws}/in")
+    after = {r.post_id: r for r in SC.post_latest_state_stream(spark, f"{ws}/in", f"{ws}/out", f"{ws}/ck").collect()}
+    assert after["a"].score == 9 and after["b"].score == 1 and after["b"].times_seen == 2
