@@ -86,3 +86,36 @@ def test_skipped_snapshots_follow_the_newest_landing(spark):
                                      "title string, url string, score string")
     got = [tuple(r) for r in skipped_current_snapshots(df, ["community", "snapshot_date"]).collect()]
     assert got == [("c", "d1")]
+
+
+def test_header_only_snapshot_fails_and_keeps_previous(spark):
+    from postlake.schemas import WIDE_COLUMNS
+    ws = work_dir(spark, "test_header_only")
+    part = f"{ws}/raw"
+    good = spark.createDataFrame([tuple(["t", "5", "u"] + [None] * 11), tuple(["s", "9", "v"] + [None] * 11)],
+                                 ", ".join(f"{c} string" for c in WIDE_COLUMNS))
+    from postlake.sources import csv
+    csv.write_csv(good.coalesce(1), part)
+    first = P.transform(spark, part, f"{ws}/curated", "t_header_only")
+    assert first.count() == 2
+    empty = f"{ws}/empty"
+    csv.write_csv(good.limit(0).coalesce(1), empty)
+    with pytest.raises(P.NoValidScore):
+        P.transform(spark, empty, f"{ws}/curated", "t_header_only")
+    assert sorted(r.title for r in spark.table("t_header_only").collect()) == ["s", "t"]
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf):
+    from postlake.plans import capture_reports as CR
+    from postlake.plans import community_analytics as CA
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([sorted(map(tuple, CR.listing_top_n(spark, sf).collect())),
+                            sorted(map(tuple, CA.author_posting_sessions(spark, sf).collect())),
+                            sorted(map(tuple, CA.exact_score_quantiles(spark, sf).collect()))])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert results[0] == results[1]
