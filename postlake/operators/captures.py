@@ -22,8 +22,13 @@ SUCCEEDED = "succeeded"
 
 
 def dedup_captures(captures: DataFrame) -> DataFrame:
-    """One row per captured position (capture_id, listing_rank)."""
-    return captures.dropDuplicates(["capture_id", "listing_rank"])
+    """One row per captured position (capture_id, listing_rank).
+
+    The rows are hash-partitioned by capture_id once; that partitioning
+    satisfies the deduplication and every later per-capture window or
+    aggregate, so they add no further shuffle.  A capture holds at most a
+    few hundred rows, so no partition can be skewed by it."""
+    return captures.repartition("capture_id").dropDuplicates(["capture_id", "listing_rank"])
 
 
 def appearance_order() -> Column:
@@ -64,8 +69,13 @@ def daily_listing(captures: DataFrame, runs: DataFrame, n: int = 50) -> DataFram
     its measured size is below the broadcast threshold and sort-merges it
     otherwise."""
     chosen = authoritative_captures(runs).select("capture_id")
-    kept = captures.where(F.col("listing_rank").between(1, n))
-    return dedup_captures(kept.join(chosen, "capture_id", "left_semi"))
+    kept = captures.where(F.col("listing_rank").between(1, n)).join(chosen, "capture_id", "left_semi")
+    # One capture per community-day, so partitioning by the day keeps each
+    # listing (at most n rows) together; copies are identical rows, so the
+    # extra keys do not change which rows are duplicates, and the per-day
+    # reports downstream need no further shuffle.
+    keys = ["community", "snapshot_date", "capture_id", "listing_rank"]
+    return kept.repartition("community", "snapshot_date").dropDuplicates(keys)
 
 
 def top_n(captures: DataFrame, n: int = 50) -> DataFrame:
