@@ -215,15 +215,18 @@ def author_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly author cohorts by first post month and their later activity."""
     p = _posts(spark, base_dir).where(F.col("author.name").isNotNull()).select(
         F.col("author.name").alias("author"), PF.month_start("first_day").alias("month"))
-    active = p.distinct()
-    cohort = active.groupBy("author").agg(F.min("month").alias("cohort"))
-    sizes = cohort.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
-    j = active.join(cohort, "author").groupBy("cohort", F.col("month").alias("active_month")).agg(
+    # Distinct (author, month) rows, each tagged with the author's first month
+    # by a window over the author's months (at most one row per month).
+    active = p.distinct().withColumn("cohort", F.min("month").over(Window.partitionBy("author")))
+    counts = active.groupBy("cohort", F.col("month").alias("active_month")).agg(
         F.count(F.lit(1)).alias("authors"))
-    return j.join(sizes, "cohort").select(
+    # Every author is active in the cohort month itself, so that count is the cohort size.
+    size = F.max(F.when(F.col("active_month") == F.col("cohort"), F.col("authors"))).over(
+        Window.partitionBy("cohort"))
+    return counts.select(
         "cohort", "active_month",
         F.months_between("active_month", "cohort").cast("int").alias("months_since"),
-        "authors", "cohort_size")
+        "authors", size.alias("cohort_size"))
 
 
 AUTHOR_COHORTS_SQL = """
