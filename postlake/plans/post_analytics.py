@@ -104,8 +104,11 @@ FROM l JOIN a USING (post_id)
 
 
 def post_trajectory(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each post's life in the listings."""
-    d = C.dedup_captures(tables.captures(spark, base_dir))
+    """Each post's life in the listings.
+
+    Copies of a captured position are identical rows, so they change none
+    of these aggregates; the capture log is aggregated by post directly."""
+    d = tables.captures(spark, base_dir)
     order = F.struct("captured_at", "capture_id", "listing_rank")
     return d.groupBy("post_id").agg(
         F.max_by("community", order).alias("community"),
@@ -137,8 +140,10 @@ def post_daily_fact(spark: SparkSession, base_dir: str,
                     warehouse_table: str = "POST_DAILY_FACT") -> DataFrame:
     """Warehouse fact table: one row per post and day with end-of-day metrics,
     written partitioned by snapshot_date, registered, and loaded into the
-    warehouse table over JDBC (skipped when ``warehouse_url`` is None)."""
-    d = C.dedup_captures(tables.captures(spark, base_dir))
+    warehouse table over JDBC (skipped when ``warehouse_url`` is None).
+    Copies are identical rows and change none of the aggregates, so no
+    separate deduplication pass is needed."""
+    d = tables.captures(spark, base_dir)
     payload = ["community", "score", "num_comments", "upvote_ratio", "listing_rank", "author"]
     fact = d.groupBy("post_id", "snapshot_date").agg(
         F.max_by(F.struct(*payload), C.appearance_order()).alias("_l"),
@@ -278,8 +283,11 @@ FROM days k WHERE k.prev_date IS NOT NULL)
 # ------------------------------------------------------------ movement
 
 def rank_movement(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Change of rank and score of a post since its previous appearance."""
-    d = C.dedup_captures(tables.captures(spark, base_dir))
+    """Change of rank and score of a post since its previous appearance.
+
+    Per (post, capture) the smallest rank and that row's values are taken
+    with one aggregate; identical copies do not affect it."""
+    d = tables.captures(spark, base_dir)
     per = d.groupBy("post_id", "capture_id").agg(
         F.min_by(F.struct("score", "captured_at", "community"), F.col("listing_rank")).alias("_a"),
         F.min("listing_rank").alias("rank"))
