@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake import functions as PF
@@ -23,13 +23,15 @@ def drop_incomplete(df: DataFrame, required: Sequence[str] = ("title", "url")) -
 
 
 def current_landing(df: DataFrame, keys: Sequence[str] = ("community", "snapshot_date")) -> DataFrame:
-    """Rows of the newest landing (greatest landed_at) of each ``keys`` snapshot."""
-    w = Window.partitionBy(*keys)
-    return (
-        df.withColumn("_newest", F.max("landed_at").over(w))
-        .where(F.col("landed_at") == F.col("_newest"))
-        .drop("_newest")
-    )
+    """Rows of the newest landing (greatest landed_at) of each ``keys`` snapshot.
+
+    The newest landing time per snapshot is a small partial/final aggregate;
+    the rows are then kept by a semi join on (keys, landed_at).  Unlike a
+    window, the join can be split by adaptive execution when one snapshot
+    holds a large share of the rows, and it becomes a broadcast join when
+    the list of snapshots is small."""
+    newest = df.groupBy(*keys).agg(F.max("landed_at").alias("landed_at"))
+    return df.join(newest, [*keys, "landed_at"], "left_semi")
 
 
 def score_bounds(df: DataFrame, by: Sequence[str] = (), value: str = "score") -> DataFrame:
@@ -55,13 +57,23 @@ def normalize_with(df: DataFrame, lo: int, hi: int, value: str = "score",
     return df.withColumn(output, scaled(PF.lenient_int(value), F.lit(lo), F.lit(hi)))
 
 
+def group_bounds(df: DataFrame, by: Sequence[str], value: str = "score", parse: bool = True) -> DataFrame:
+    """Per ``by`` group: _lo, _hi and _valid (count) of the (parsed) value."""
+    v = PF.lenient_int(value) if parse else F.col(value)
+    return df.groupBy(*by).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"), F.count(v).alias("_valid"))
+
+
 def normalize_within(df: DataFrame, by: Sequence[str], value: str = "score",
                      output: str = "score_normalized", parse: bool = True) -> DataFrame:
-    """Min-max scale ``value`` within each ``by`` group (groups are small:
-    one snapshot or one capture)."""
+    """Min-max scale ``value`` within each ``by`` group.
+
+    The bounds are a partial/final aggregate joined back on the group keys,
+    so a group holding a large share of the rows is split across tasks by
+    the join instead of landing in one window partition."""
     v = PF.lenient_int(value) if parse else F.col(value)
-    w = Window.partitionBy(*by)
-    return df.withColumn(output, scaled(v, F.min(v).over(w), F.max(v).over(w)))
+    bounds = group_bounds(df, by, value, parse)
+    return df.join(bounds, list(by)).withColumn(output, scaled(v, F.col("_lo"), F.col("_hi"))) \
+        .drop("_lo", "_hi", "_valid")
 
 
 def lower_title(df: DataFrame, column: str = "title") -> DataFrame:

@@ -12,7 +12,7 @@ previous publication stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,12 +89,11 @@ def curate_partitioned(df: DataFrame, by: list[str]) -> DataFrame:
     """Curate many snapshots at once with bounds per ``by`` group; groups
     without any valid score are left out (see ``skipped_snapshots``)."""
     complete = K.drop_incomplete(df)
-    w = Window.partitionBy(*by)
     s = PF.lenient_int("score")
-    # One window pass gives the bounds and the count of valid scores.
-    stats = complete.select("*", F.min(s).over(w).alias("_lo"), F.max(s).over(w).alias("_hi"),
-                            F.count(s).over(w).alias("_valid"))
-    scaled = stats.where(F.col("_valid") > 0).withColumn(
+    # Bounds and valid-score counts per group in one aggregate; groups
+    # without a valid score fall out of the inner join.
+    bounds = K.group_bounds(complete, by).where(F.col("_valid") > 0)
+    scaled = complete.join(bounds, list(by)).withColumn(
         "score_normalized", K.scaled(s, F.col("_lo"), F.col("_hi")))
     return K.lower_title(scaled.drop("_lo", "_hi", "_valid"))
 
@@ -221,7 +220,8 @@ def daily_extract_and_curate(spark: SparkSession, base_dir: str, day=None, n: in
     rows = landed.select("community", *WIDE_COLUMNS)
     skipped_snapshots(rows, ["community"]).write.mode("overwrite").parquet(f"{ws}/skipped")
     curated = curate_partitioned(rows, ["community"])
-    curated.write.mode("overwrite").partitionBy("community").parquet(f"{ws}/curated")
+    curated.hint("rebalance", "community").write.mode("overwrite").partitionBy("community") \
+        .parquet(f"{ws}/curated")
     t = catalog.register_table(spark, "curated_daily", f"{ws}/curated", partitioned=["community"],
                                schema=curated.schema)
     return t.select("community", *WIDE_COLUMNS, "score_normalized")
