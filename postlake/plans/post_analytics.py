@@ -373,3 +373,42 @@ SELECT capture_id, max(community) AS community, max(snapshot_date) AS snapshot_d
        CASE WHEN min(score) <> max(score) THEN corr(rr, sr) END AS rho
 FROM r GROUP BY capture_id HAVING count(*) >= 3
 """
+
+
+def post_score_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score and comments gained per hour between each post's first and
+    latest appearance (ordered by captured_at, capture_id, then the smaller
+    rank first), for spotting fast risers; null rates for a post seen at a
+    single capture time."""
+    cap = tables.captures(spark, base_dir)
+    order = F.struct("captured_at", "capture_id", -F.col("listing_rank"))
+    first_order = F.struct("captured_at", "capture_id", "listing_rank")
+    vals = F.struct("score", "num_comments", "captured_at")
+    per = cap.groupBy("post_id").agg(
+        F.max_by("community", order).alias("community"),
+        F.min_by(vals, first_order).alias("_f"),
+        F.max_by(vals, order).alias("_l"))
+    hours = PF.hours_between("_f.captured_at", "_l.captured_at")
+    return per.select(
+        "post_id", "community", F.col("_f.captured_at").alias("first_captured_at"),
+        F.col("_l.captured_at").alias("last_captured_at"), hours.alias("hours"),
+        (F.col("_l.score") - F.col("_f.score")).alias("score_gain"),
+        (F.col("_l.num_comments") - F.col("_f.num_comments")).alias("comments_gain"),
+        F.when(hours > 0, (F.col("_l.score") - F.col("_f.score")) / hours).alias("score_per_hour"),
+        F.when(hours > 0, (F.col("_l.num_comments") - F.col("_f.num_comments")) / hours)
+        .alias("comments_per_hour"))
+
+
+POST_SCORE_VELOCITY_SQL = f"""
+WITH l AS ({LATEST}),
+f AS (SELECT * FROM listing_captures QUALIFY row_number() OVER (PARTITION BY post_id
+        ORDER BY captured_at, capture_id, listing_rank) = 1)
+SELECT l.post_id, l.community, f.captured_at AS first_captured_at, l.captured_at AS last_captured_at,
+       (epoch_us(l.captured_at) - epoch_us(f.captured_at)) / 3.6e9 AS hours,
+       l.score - f.score AS score_gain, l.num_comments - f.num_comments AS comments_gain,
+       CASE WHEN l.captured_at > f.captured_at
+            THEN (l.score - f.score) / ((epoch_us(l.captured_at) - epoch_us(f.captured_at)) / 3.6e9) END AS score_per_hour,
+       CASE WHEN l.captured_at > f.captured_at
+            THEN (l.num_comments - f.num_comments) / ((epoch_us(l.captured_at) - epoch_us(f.captured_at)) / 3.6e9) END AS comments_per_hour
+FROM l JOIN f USING (post_id)
+"""
