@@ -1,18 +1,21 @@
 """Iterative graph algorithms on DataFrames: connected components by
-minimum-label propagation and weighted PageRank.
+contraction into stars and weighted PageRank.
 
-Each iteration is a join of the edge list with the current node values
-followed by a grouped aggregate.  The lineage is cut with ``checkpoint()``
-(files under ``spark.checkpoint.dir``) every few iterations, so a lost
-executor recomputes at most those iterations.  Only one scalar per
+Each iteration is a join of the edge list with per-node values and a
+grouped aggregate.  The lineage is cut with files under
+``spark.checkpoint.dir`` every round or every few rounds, so a lost
+executor recomputes at most those.  Only one scalar per
 iteration (the change) reaches the driver.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlake.session import saved
+
 CHECKPOINT_EVERY = 5
 
 
@@ -23,28 +26,62 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.unionByName(rev)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node (column ``id``) with the least node id of its
-    connected component (``component``).  ``edges`` has src and dst."""
-    both = _undirected(edges.select("src", "dst")).persist()
-    labels = nodes.select("id", F.col("id").alias("component")).persist()
-    for i in range(max_iter):
-        offers = both.join(labels.withColumnRenamed("id", "src"), "src").groupBy(
-            F.col("dst").alias("id")).agg(F.min("component").alias("_offer"))
-        new = labels.join(offers, "id", "left").select(
-            "id", F.least("component", F.coalesce("_offer", "component")).alias("component"))
-        if (i + 1) % CHECKPOINT_EVERY == 0:
-            new = new.checkpoint()
-        else:
-            new = new.persist()
-        changed = new.join(labels.withColumnRenamed("component", "_old"), "id").where(
-            F.col("component") != F.col("_old")).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    both.unpersist()
-    return labels
+    connected component (``component``).  ``edges`` has src and dst.
+
+    The edges of each partition are first reduced to stars around their
+    least node.  While stars of different partitions still touch, every node
+    links its larger neighbours to its least neighbour, then its smaller
+    neighbours and itself to the least of those.  A long chain roughly halves
+    in every round, so the loop needs no cap."""
+    links = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct()
+    links = _contracted(links)
+    while not _settled(links):
+        both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(
+            links.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m"))
+        large = both.where(F.col("v") > F.col("u")).join(least, "u").select(
+            F.col("v").alias("hi"), F.least("u", "m").alias("lo")).distinct()
+        root = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        near = large.join(root, "hi")
+        small = near.select("hi", F.col("m").alias("lo")).union(
+            near.where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
+        links = _contracted(small.distinct())
+    return nodes.select("id").join(links.select(F.col("hi").alias("id"), "lo"), "id", "left").select(
+        "id", F.coalesce("lo", "id").alias("component"))
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    """Links of each partition replaced by stars that connect the same nodes."""
+    def stars(frames):
+        parent = {}
+
+        def root(x):
+            while parent.setdefault(x, x) != x:
+                parent[x] = parent[parent[x]]
+                x = parent[x]
+            return x
+
+        for frame in frames:
+            for a, b in zip(frame["hi"].tolist(), frame["lo"].tolist()):
+                a, b = root(a), root(b)
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+        out = [(x, root(x)) for x in list(parent) if parent[x] != x]
+        yield pd.DataFrame(out, columns=["hi", "lo"])
+
+    return saved(links.mapInPandas(stars, links.schema), "component-links")
+
+
+def _settled(links: DataFrame) -> bool:
+    """Whether every node points at one root that points nowhere itself."""
+    ends = links.select(F.col("hi").alias("n"), F.lit(1).alias("up"), F.lit(0).alias("root")).union(
+        links.select("lo", F.lit(0), F.lit(1)))
+    open_ends = ends.groupBy("n").agg(F.sum("up").alias("up"), F.max("root").alias("root")).where(
+        F.col("up") + F.col("root") > 1)
+    return open_ends.isEmpty()
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
@@ -80,6 +117,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         ranks, lost = new, stats["lost"]
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {stats['delta']:.3g} after {max_iter} iterations")
     share.unpersist()
     flagged.unpersist()
     return ranks.select("id", "rank")

@@ -102,3 +102,15 @@ def materialize(df):
     start."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def saved(df, name: str):
+    """Write ``df`` once as Parquet into the shared work folder and read it back.
+
+    The same purpose as :func:`materialize`, for wide or large results:
+    the files are compressed and columnar, and a later step reads only the
+    columns it needs."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

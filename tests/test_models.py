@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from postlake.operators.graph import connected_components, pagerank
@@ -41,6 +42,25 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[k] - want[k]) < 1e-9
 
 
+def test_long_chain_is_one_component(spark):
+    n = 150
+    order = [(i * 67) % n for i in range(n)]  # neighbours in the chain have far-apart ids
+    edf = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    got = connected_components(spark.range(n + 1), edf)
+    assert {r.id: r.component for r in got.collect()} == {**{i: 0 for i in range(n)}, n: n}
+
+
+def test_components_without_edges(spark):
+    got = connected_components(spark.range(3), spark.createDataFrame([(1, 1)], "src long, dst long"))
+    assert {r.id: r.component for r in got.collect()} == {0: 0, 1: 1, 2: 2}
+
+
+def test_unfinished_ranks_raise(spark):
+    edf = spark.createDataFrame([(0, 1, 1.0), (1, 2, 5.0)], "src long, dst long, weight double")
+    with pytest.raises(RuntimeError):
+        pagerank(spark.range(3), edf, max_iter=2)
+
+
 def test_connected_components(spark):
     ndf = spark.createDataFrame([(n,) for n in "abcdefg"], "id string")
     edf = spark.createDataFrame([("b", "c"), ("c", "a"), ("e", "f"), ("f", "d")], "src string, dst string")
