@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def chunks(batches: Iterable[pa.RecordBatch], text: str, limit: int = CHUNK_BYTE
         if not batch.num_rows:
             continue
         col = batch.column(batch.schema.get_field_index(text))
-        size = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(col), 0).to_numpy(zero_copy_only=False))
+        size = np.cumsum(pc.fill_null(pc.binary_length(col), 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             before = size[start - 1] if start else 0
@@ -50,7 +51,7 @@ def chunks(batches: Iterable[pa.RecordBatch], text: str, limit: int = CHUNK_BYTE
 
 def text_bytes(col: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column and the offsets of its rows; nulls are empty."""
-    col = pa.compute.fill_null(col, "").cast(pa.large_binary())
+    col = pc.fill_null(col, "").cast(pa.large_binary())
     bounds = np.frombuffer(col.buffers()[1], np.int64)[col.offset:col.offset + len(col) + 1]
     data = np.frombuffer(col.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
     return data, bounds - bounds[0]

@@ -75,6 +75,13 @@ def mix_sources(docs: DataFrame, source_col: str = "source", size_col: str = "si
         *cell, "_size", "_key", "_number", "_before")
 
 
+def mixed_rows(docs: DataFrame, text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The documents of the mix, with the columns of ``docs``; a row comes as often as the mix takes it."""
+    sized = docs.withColumn("_words", F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)))
+    taken = mix_sources(sized, source_col, "_words").where("copies > 0")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*[f"`{c}`" for c in docs.columns])
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix weighted by source."""
     docs = read_parquet(spark, folder, "documents").select(
