@@ -32,7 +32,7 @@ TOXIC = 0.7
 READINGS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
             "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
 SWAPPED, REPEATED = 1.0, 2.5  # costs of reading a symbol as a letter and of dropping a repeated letter
-_CODES = np.zeros(256, np.int64)
+_CODES = np.zeros(256, np.int32)
 _CODES[65:91] = _CODES[97:123] = np.arange(1, 27)
 
 
