@@ -28,21 +28,31 @@ def publish(df: DataFrame, path: str, name: str, num_files: int = 1) -> list[str
     """Replace the publication at ``path`` with ``df`` as ``num_files`` files.
 
     ``repartition`` (not ``coalesce``) keeps the upstream work parallel; only
-    the final write runs in ``num_files`` tasks.  Empty partitions still
-    produce a file each, so the count is exact.  Returns the file paths."""
+    the final write runs in ``num_files`` tasks.  Empty partitions get an
+    empty file each, so the count is exact.  If an earlier run ended between its two renames,
+    its previous publication is put back first.  Returns the file paths."""
     spark: SparkSession = df.sparkSession
     path = path.rstrip("/")
     token = uuid.uuid4().hex[:12]
     staging = f"{path}._staging-{token}"
     fs = FileSystem(spark, path)
+    if not fs.exists(path):
+        left = [d for d in fs.list_dirs(path.rpartition("/")[0])
+                if d.rsplit("/", 1)[-1].startswith(f"{path.rsplit('/', 1)[-1]}._previous-")]
+        if left:
+            fs.rename(left[-1], path)
     seen = Observation(f"publish_{token}")
     try:
         df.repartition(num_files).observe(seen, F.count(F.lit(1)).alias("rows")) \
             .write.mode("errorifexists").parquet(staging)
         parts = [p for p in fs.list_files(staging) if p.rsplit("/", 1)[-1].startswith("part-")]
-        if len(parts) != num_files:
-            # Spark skips files for empty partitions when the data is empty.
-            raise RuntimeError(f"expected {num_files} data files, found {len(parts)}")
+        while len(parts) < num_files:  # Spark writes no file for an empty partition
+            extra = f"{staging}/empty-{len(parts)}"
+            spark.createDataFrame([], df.schema).coalesce(1).write.parquet(extra)
+            moved = f"{staging}/part-empty-{len(parts)}.parquet"
+            fs.rename(next(p for p in fs.list_files(extra) if p.rsplit("/", 1)[-1].startswith("part-")), moved)
+            fs.delete_own(extra)
+            parts.append(moved)
         names = file_names(name, num_files)
         for src, new in zip(parts, names):
             fs.rename(src, f"{staging}/{new}")

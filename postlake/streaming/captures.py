@@ -41,17 +41,16 @@ HOURLY = T.StructType([
 
 
 def hourly_capture_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          watermark: str = "6 hours", max_files: int | None = None) -> DataFrame:
+                          max_files: int | None = None) -> DataFrame:
     """Hourly counts of captured positions, captures and posts per community.
 
-    Tumbling one-hour event-time windows on captured_at with a watermark, so
-    the state of a window is dropped once the watermark passes its end.
-    Distinct counts are sizes of per-window sets (copies collapse there)."""
+    Tumbling one-hour event-time windows on captured_at.  No watermark: files
+    may arrive days late, and their hours are then counted anew.  Distinct counts are sizes of per-window sets (copies collapse there)."""
+    large_state(spark)
     stream = file_stream(spark, source, LISTING_CAPTURES, max_files=max_files)
     stream = stream.withColumn("_event", PF.ntz_to_instant("captured_at"))
     agg = (
-        stream.withWatermark("_event", watermark)
-        .groupBy("community", F.window("_event", "1 hour").alias("w"))
+        stream.groupBy("community", F.window("_event", "1 hour").alias("w"))
         .agg(F.size(F.collect_set(F.struct("capture_id", "listing_rank"))).cast("bigint").alias("rows"),
              F.size(F.collect_set("capture_id")).cast("bigint").alias("captures"),
              F.size(F.collect_set("post_id")).cast("bigint").alias("posts"),

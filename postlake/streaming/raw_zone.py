@@ -9,11 +9,11 @@ from pyspark.sql import types as T
 
 from postlake import functions as PF
 from postlake.operators import curate as K
-from postlake.plans.pipelines import checked_bounds, curate
+from postlake.plans.pipelines import NoValidScore, checked_bounds, curate
 from postlake.schemas import RAW_NARROW_ROWS, RAW_WIDE_ROWS, WIDE_TEXT
 from postlake.sources import catalog, csv, raw_zone
 from postlake.sources.publish import publish
-from postlake.streaming.common import file_stream, latest_versions, run_available, upsert_log_writer
+from postlake.streaming.common import file_stream, large_state, latest_versions, run_available, upsert_log_writer
 
 LANDINGS = T.StructType([
     T.StructField("layout", T.StringType()), T.StructField("community", T.StringType()),
@@ -24,17 +24,18 @@ LANDINGS = T.StructType([
 
 
 def landing_monitor(spark: SparkSession, wide_source: str, narrow_source: str, out: str,
-                    checkpoint: str, watermark: str = "1 day") -> DataFrame:
+                    checkpoint: str) -> DataFrame:
     """Rows, files, snapshots and late rows per layout, community and UTC
-    landing day, from the streams of landed wide and narrow records."""
+    landing day, from the streams of landed wide and narrow records.
+    Files that arrive late count like any other."""
+    large_state(spark)
     cols = ["source_file", "landed_at", "community", "snapshot_date"]
     wide = file_stream(spark, wide_source, RAW_WIDE_ROWS).select(F.lit("wide").alias("layout"), *cols)
     narrow = file_stream(spark, narrow_source, RAW_NARROW_ROWS).select(F.lit("narrow").alias("layout"), *cols)
     both = wide.unionByName(narrow).withColumn("_event", PF.ntz_to_instant("landed_at"))
     late = F.datediff(F.to_date("landed_at"), PF.text_date("snapshot_date")) > 1
     agg = (
-        both.withWatermark("_event", watermark)
-        .groupBy("layout", "community", F.window("_event", "1 day").alias("w"))
+        both.groupBy("layout", "community", F.window("_event", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("rows"),
              F.size(F.collect_set("source_file")).cast("bigint").alias("files"),
              F.size(F.collect_set("snapshot_date")).cast("bigint").alias("snapshots"),
@@ -65,26 +66,31 @@ def refresh_curated(spark: SparkSession, raw_root: str, community: str, out_path
     day is older than the published one, curates the whole current
     partition of that day from the raw zone and republishes.  Late older
     days change nothing; a re-landing of the published day replaces it;
-    replays and restarts give the same table."""
-    control = f"{out_path}._published_day"
+    replays and restarts give the same table.  A day without any valid score
+    is recorded beside the table, and the next newest day that arrived is taken."""
+    control, skipped = f"{out_path}._published_day", f"{out_path}._skipped_days"
     schema = T.StructType(list(WIDE_TEXT.fields)).add("community", "string").add("snapshot_date", "string")
     stream = file_stream(spark, raw_zone.raw_path(raw_root), schema, fmt="csv", header="true",
                          multiLine="true", quote='"', escape='"', ignoreMissingFiles="true")
     stream = stream.where(F.col("community") == community)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.agg(F.max("snapshot_date")).first()[0]
-        if newest is None:
-            return
         current = _published_day(spark, control)
-        if current is not None and newest < current:
+        arrived = batch.where(F.col("snapshot_date").isNotNull()).select("snapshot_date").distinct()
+        for day in sorted((r[0] for r in arrived.collect()), reverse=True):
+            if current is not None and day < current:
+                return
+            complete = K.drop_incomplete(csv.read_csv(
+                spark, raw_zone.partition_path(raw_root, community, day), WIDE_TEXT))
+            try:
+                lo, hi = checked_bounds(complete)
+            except NoValidScore:
+                spark.createDataFrame([(day,)], "day string").coalesce(1).write.mode("append").json(skipped)
+                continue
+            publish(curate(complete, lo, hi), out_path, name)
+            catalog.register_table(spark, table, out_path)
+            spark.createDataFrame([(day,)], "day string").coalesce(1).write.mode("overwrite").json(control)
             return
-        part = raw_zone.partition_path(raw_root, community, newest)
-        complete = K.drop_incomplete(csv.read_csv(spark, part, WIDE_TEXT))
-        lo, hi = checked_bounds(complete)
-        publish(curate(complete, lo, hi), out_path, name)
-        catalog.register_table(spark, table, out_path)
-        spark.createDataFrame([(newest,)], "day string").coalesce(1).write.mode("overwrite").json(control)
 
     run_available(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle))
     return spark.table(table)

@@ -101,3 +101,37 @@ def test_listings_json_round_trip(spark, sf):
     write_listings(src, path)
     back = read_listings(spark, path).select(*src.columns)
     assert sorted(back.collect(), key=str) == sorted(src.collect(), key=str)
+
+
+def test_fewer_rows_than_files(spark, tmp_path):
+    from postlake.sources.publish import publish
+    files = publish(spark.range(2), f"{tmp_path}/few", "x", 5)
+    assert len(files) == 5 and spark.read.parquet(*files).count() == 2
+
+
+def test_publication_is_put_back_after_a_stop_between_renames(spark, tmp_path):
+    from postlake.sources.publish import publish
+    publish(spark.range(3), f"{tmp_path}/t", "x")
+    (tmp_path / "t").rename(tmp_path / "t._previous-abc")
+    bad = spark.range(2).selectExpr("raise_error('stop') as id")
+    with pytest.raises(Exception):
+        publish(bad, f"{tmp_path}/t", "x")
+    assert spark.read.parquet(f"{tmp_path}/t").count() == 3
+
+
+def test_wall_clock_times_do_not_shift(spark):
+    from postlake.sources.raw_zone import as_raw_text
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = as_raw_text(spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 02:30:00' AS t")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert rows[0].t == "2024-03-10 02:30:00"
+
+
+def test_community_names_with_special_characters(spark, tmp_path):
+    from postlake.sources import raw_zone
+    df = spark.sql("SELECT 'a:b' AS community, '2024-01-01' AS snapshot_date, 'x' AS title")
+    raw_zone.land(df, str(tmp_path))
+    assert spark.read.option("header", True).csv(raw_zone.partition_path(str(tmp_path), "a:b", "2024-01-01")).count() == 1

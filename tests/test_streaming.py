@@ -104,3 +104,26 @@ def test_compacted_log_serves_the_same_rows(spark):
     _write(spark, [_row("b", 3, 4, 1, t3, t3.date())], f"{ws}/in")
     after = {r.post_id: r for r in SC.post_latest_state_stream(spark, f"{ws}/in", f"{ws}/out", f"{ws}/ck").collect()}
     assert after["a"].score == 9 and after["b"].score == 1 and after["b"].times_seen == 2
+
+
+def test_refresh_survives_a_day_without_scores(spark):
+    from postlake.sources import raw_zone
+    from postlake.streaming.raw_zone import refresh_curated
+    ws = work_dir(spark, "test_refresh_bad_day")
+    titles = []
+    for day, rows in [("2024-01-01", [("A", "1")]), ("2024-01-02", [("B", "none")]), ("2024-01-03", [("C", "3")])]:
+        raw_zone.land(_landing(spark, day, rows), f"{ws}/zone")
+        table = refresh_curated(spark, f"{ws}/zone", "demo", f"{ws}/curated", "t_refresh_bad", f"{ws}/ck")
+        titles.append([r.title for r in table.collect()])
+    assert titles == [["a"], ["a"], ["c"]]
+    assert [r.day for r in spark.read.json(f"{ws}/curated._skipped_days").collect()] == ["2024-01-02"]
+
+
+def test_late_files_are_counted(spark):
+    ws = work_dir(spark, "test_stream_late")
+    counts = []
+    for day in (5, 6, 3):  # the last file is two days late
+        t = dt.datetime(2024, 1, day, 10, 15)
+        _write(spark, [_row("a", day, 1, 5, t, t.date())], f"{ws}/in")
+        counts.append(len(SC.hourly_capture_counts(spark, f"{ws}/in", f"{ws}/out", f"{ws}/ck").collect()))
+    assert counts == [1, 2, 3]
