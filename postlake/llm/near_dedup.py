@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,25 +153,25 @@ def _between_components(percent: int):
     components and may reach the threshold, in their first common band only."""
     limit = most_differing_bits(percent / 100)
 
-    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates(["id", "block"]).sort_values("id", ignore_index=True)
-        own, component = rows["id"].to_numpy(), rows["component"].to_numpy()
-        size, block = rows["n_shingles"].to_numpy(), rows["block"].to_numpy()
-        sketch, bands = np.array(rows["sketch"].tolist()), np.array(rows["bands"].tolist())
-        band = int(rows["band"].iloc[0])
-        crossed = rows["first_block"].iloc[0] != rows["second_block"].iloc[0]
+    def pairs(rows: pa.Table) -> pa.Table:
+        rows = rows.combine_chunks()
+        own, component, size, block, band, first, second = (rows[c].to_numpy() for c in (
+            "id", "component", "n_shingles", "block", "band", "first_block", "second_block"))
+        sketch, bands = (rows[c].chunk(0).flatten().to_numpy().reshape(len(own), -1) for c in ("sketch", "bands"))
         names, counts = np.unique(component, return_counts=True)
         large = names[counts.argmax()]
-        found = []
+        a, b = [own[:0]], [own[:0]]
         for i in np.flatnonzero(component != large):  # each pair has a member outside the largest component
             fits = (component != component[i]) & ((component == large) | (own > own[i]))
-            if crossed:
+            if first[0] != second[0]:
                 fits &= block != block[i]
             near = np.flatnonzero(fits & (100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i])))
-            near = near[np.bitwise_count(sketch[near] ^ sketch[i]).sum(axis=1) <= limit]
-            near = near[~(bands[near, :band] == bands[i, :band]).any(axis=1)]
-            found += [(min(own[i], own[j]), max(own[i], own[j])) for j in near]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+            if len(near):
+                near = near[np.bitwise_count(sketch[near] ^ sketch[i]).sum(axis=1) <= limit]
+                near = near[~(bands[near, :band[0]] == bands[i, :band[0]]).any(axis=1)]
+                a.append(np.minimum(own[near], own[i]))
+                b.append(np.maximum(own[near], own[i]))
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     return pairs
 
@@ -220,7 +219,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: F.struct(
         F.least(x, "block").alias("first_block"), F.greatest(x, "block").alias("second_block")))
     dealt = dealt.select("id", "band", "key", "block", F.inline(meets))
-    more = dealt.join(placed, "id").groupBy("band", "key", "first_block", "second_block").applyInPandas(
+    more = dealt.join(placed, "id").groupBy("band", "key", "first_block", "second_block").applyInArrow(
         _between_components(percent), "a long, b long").distinct()
     links = links.union(_confirmed(more, docs, percent))
     parts = connected_components(ids, links.toDF("src", "dst"))
