@@ -1,8 +1,8 @@
 """Author, community and title analytics over distinct posts.
 
 Most jobs first reduce the capture log to one row per post
-(``post_attributes``), a hash aggregate that combines partially before the
-shuffle, then group by the report's keys.
+(``post_attributes``) with the columns they need, an aggregate that combines
+partially before the shuffle, then group by the report's keys.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ def _epoch(x: str) -> str:
     return Q.sql(Q.EPOCH_UTC, x)
 
 
-def _posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return post_attributes(tables.captures(spark, base_dir))
+def _posts(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    return post_attributes(tables.captures(spark, base_dir), *columns)
 
 
 def author_activity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,7 +68,8 @@ SELECT community, CAST(row_number() OVER (PARTITION BY community ORDER BY posts
 
 def duplicate_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normalized titles posted under two or more different URLs."""
-    p = _posts(spark, base_dir).withColumn("norm_title", PF.normalize_title("title"))
+    p = _posts(spark, base_dir, "community", "title", "url", "author").withColumn(
+        "norm_title", PF.normalize_title("title"))
     p = p.where(F.col("norm_title").isNotNull() & (F.col("norm_title") != ""))
     g = p.groupBy("community", "norm_title").agg(
         F.count(F.lit(1)).alias("posts"),
@@ -88,7 +89,8 @@ FROM n WHERE norm_title IS NOT NULL AND norm_title <> '' GROUP BY ALL HAVING cou
 
 def crosspost_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Link URLs posted in more than one community."""
-    p = _posts(spark, base_dir).where((~F.col("is_self")) & F.col("url").isNotNull())
+    p = _posts(spark, base_dir, "community", "url", "created_utc", "is_self").where(
+        (~F.col("is_self")) & F.col("url").isNotNull())
     g = p.groupBy("url").agg(
         F.count_distinct("community").alias("communities"),
         F.count(F.lit(1)).alias("posts"),
@@ -110,7 +112,7 @@ def author_posting_sessions(spark: SparkSession, base_dir: str, gap_hours: int =
     Two passes keep a prolific author from landing in one task: sessions
     are first cut within (author, hour), then the partial sessions (at most
     one or two per author-hour) are merged across hour boundaries."""
-    p = _posts(spark, base_dir).where(F.col("author.name").isNotNull()).select(
+    p = _posts(spark, base_dir, "community", "author", "created_utc").where(F.col("author.name").isNotNull()).select(
         F.col("author.name").alias("author"), "community",
         PF.epoch_to_timestamp("created_utc").alias("t"))
     gap = gap_hours * 3600
@@ -213,7 +215,7 @@ def stratified_sample(posts: DataFrame, k: int, seed: int, by: str = "community"
 
 def author_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly author cohorts by first post month and their later activity."""
-    p = _posts(spark, base_dir).where(F.col("author.name").isNotNull()).select(
+    p = _posts(spark, base_dir, "author").where(F.col("author.name").isNotNull()).select(
         F.col("author.name").alias("author"), PF.month_start("first_day").alias("month"))
     # Distinct (author, month) rows, each tagged with the author's first month
     # by a window over the author's months (at most one row per month).
@@ -244,7 +246,7 @@ FROM a JOIN c USING (author) JOIN z USING (cohort) GROUP BY c.cohort, a.month
 
 def posting_hour_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts by ISO weekday and UTC hour of creation, per community."""
-    p = _posts(spark, base_dir).withColumn("_t", PF.epoch_to_timestamp("created_utc"))
+    p = _posts(spark, base_dir, "community", "created_utc").withColumn("_t", PF.epoch_to_timestamp("created_utc"))
     return p.groupBy("community", (F.weekday("_t") + 1).cast("int").alias("weekday"),
                      F.hour("_t").cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("posts"), F.avg("peak_score").alias("avg_peak_score"))
@@ -284,7 +286,7 @@ SELECT community, snapshot_date, subscribers, prev_date, subscribers - ps AS cha
 
 def new_posts_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts entering a community's listings for the first time, and their age."""
-    p = _posts(spark, base_dir)
+    p = _posts(spark, base_dir, "community", "created_utc")
     age = PF.hours_between(PF.epoch_to_timestamp("created_utc"), F.col("first_seen"))
     return p.groupBy("community", F.col("first_day")).agg(
         F.count(F.lit(1)).alias("new_posts"), F.avg(age).alias("avg_age_hours"),
@@ -332,7 +334,8 @@ def url_domain(url) -> "F.Column":
 
 def url_domain_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts, total peak score and authors per community and linked domain."""
-    p = _posts(spark, base_dir).where((~F.col("is_self")) & F.lower("url").rlike("^https?://"))
+    p = _posts(spark, base_dir, "community", "url", "is_self", "author").where(
+        (~F.col("is_self")) & F.lower("url").rlike("^https?://"))
     return p.groupBy("community", url_domain(F.col("url")).alias("domain")).agg(
         F.count(F.lit(1)).alias("posts"), F.sum("peak_score").alias("total_score"),
         F.count_distinct(F.col("author.name")).alias("authors"))
@@ -351,7 +354,7 @@ WHERE NOT is_self AND regexp_matches(lower(url), '^https?://') GROUP BY ALL
 
 def title_term_frequency(spark: SparkSession, base_dir: str, k: int = 25) -> DataFrame:
     """The k most frequent title terms per community and month."""
-    p = _posts(spark, base_dir).where(F.col("title").isNotNull())
+    p = _posts(spark, base_dir, "community", "title").where(F.col("title").isNotNull())
     terms = F.array_distinct(F.filter(PF.term_tokens("title"), lambda t: F.length(t) >= 2))
     ex = p.select("community", PF.month_start("first_day").alias("month"), F.explode(terms).alias("term"))
     g = ex.groupBy("community", "month", "term").agg(F.count(F.lit(1)).alias("posts"))
@@ -395,7 +398,7 @@ FROM h GROUP BY post_id
 
 def moderator_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Moderator and admin posts per community and month, with their best ranks."""
-    p = _posts(spark, base_dir).where(F.col("distinguished").isNotNull())
+    p = _posts(spark, base_dir, "community", "distinguished").where(F.col("distinguished").isNotNull())
     return p.groupBy("community", PF.month_start("first_day").alias("month"), "distinguished").agg(
         F.count(F.lit(1)).alias("posts"), F.avg("best_rank").alias("avg_best_rank"))
 
@@ -411,7 +414,7 @@ FROM l JOIN f USING (post_id) WHERE distinguished IS NOT NULL GROUP BY ALL
 
 def flair_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flair labels that differ only in case or surrounding white space."""
-    p = _posts(spark, base_dir).where(F.col("link_flair_text").isNotNull()).select(
+    p = _posts(spark, base_dir, "community", "link_flair_text").where(F.col("link_flair_text").isNotNull()).select(
         "community", "post_id", F.col("link_flair_text").alias("raw"),
         PF.lower_text(PF.trim_white_space("link_flair_text")).alias("canonical"))
     per_raw = p.groupBy("community", "canonical", "raw").agg(F.count(F.lit(1)).alias("_n"))

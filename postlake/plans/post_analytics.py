@@ -32,18 +32,17 @@ def _epoch(x: str) -> str:
     return Q.sql(EPOCH, x)
 
 
-def post_attributes(captures: DataFrame) -> DataFrame:
-    """One row per post: fixed attributes from its latest appearance and its
-    peak score, first snapshot and first capture time."""
-    cols = ["community", "title", "url", "author", "created_utc", "is_self", "over_18",
-            "link_flair_text", "distinguished"]
+def post_attributes(captures: DataFrame, *columns: str) -> DataFrame:
+    """One row per post: ``columns`` from its latest appearance and its peak
+    score, first snapshot, first capture time and best rank.  Only the named
+    columns are read and shuffled."""
     return captures.groupBy("post_id").agg(
-        F.max_by(F.struct(*cols), C.appearance_order()).alias("_a"),
+        F.max_by(F.struct(*columns), C.appearance_order()).alias("_a"),
         F.max("score").alias("peak_score"),
         F.min("snapshot_date").alias("first_day"),
         F.min("captured_at").alias("first_seen"),
         F.min("listing_rank").alias("best_rank"),
-    ).select("post_id", *[F.col("_a")[c].alias(c) for c in cols],
+    ).select("post_id", *[F.col("_a")[c].alias(c) for c in columns],
              "peak_score", "first_day", "first_seen", "best_rank")
 
 

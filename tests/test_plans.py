@@ -49,3 +49,13 @@ def test_snapshot_scan_pushes_filters(spark, data_root):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(community), IsNotNull(snapshot_date), EqualTo(community,clinchcraft)" in plan
     assert "source_file" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_post_jobs_read_only_their_columns(spark, data_root):
+    from postlake.plans import community_analytics as CA
+    base = os.path.join(data_root, "sf0.001")
+    for job, unread in ((CA.author_cohorts, ["title", "url", "community"]), (CA.moderator_activity, ["title", "url", "author"])):
+        plan = job(spark, base)._jdf.queryExecution().executedPlan().treeString()
+        schema = plan.split("ReadSchema:")[1].split("\n")[0]
+        assert "post_id" in schema
+        assert not [c for c in unread if f"{c}:" in schema]
