@@ -22,6 +22,8 @@ SLOTS = 4096
 CENTROIDS = 4
 # The classifier is fitted on at most this many texts of each language.
 TEXTS_PER_LANGUAGE = 400
+# Parts of a language that are ranked apart when these texts are chosen.
+PARTS = 32
 UNKNOWN = "und"
 
 _CLASS = np.arange(256, dtype=np.uint32)
@@ -85,9 +87,13 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
     """Learn from at most ``most`` documents of each language, a fixed random
     choice without the held-out third; None if there are none."""
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & ~held_out(id_col))
-    turn = F.row_number().over(Window.partitionBy("_lang").orderBy(F.xxhash64("_id"), "_id"))
-    ids = known.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang")).withColumn("_turn", turn).where(
-        F.col("_turn") <= most).select("_id").distinct()
+    ids = known.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang")).withColumn(
+        "_part", F.pmod(F.hash("_id"), F.lit(PARTS)))
+    # The first of every part, then the first of those: a frequent language is not ranked in one task.
+    for keys in (["_lang", "_part"], ["_lang"]):
+        turn = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("_id"), "_id"))
+        ids = ids.withColumn("_turn", turn).where(F.col("_turn") <= most)
+    ids = ids.select("_id").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
