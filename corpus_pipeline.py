@@ -26,8 +26,8 @@ def different_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def different_contents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    groups = near_dedup.near_duplicates(docs)
+    """One document of each group that shares at least 80 % of its shingles."""
+    groups = near_dedup.near_duplicates(docs, percent=80)
     return docs.join(groups.where(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti")
 
 

@@ -15,6 +15,7 @@ in different components meet."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,9 +28,11 @@ from postlake.operators.graph import connected_components
 from postlake.session import saved
 
 SHINGLE_WORDS = 5
-# 24 bands of 6 values: two documents of similarity 0.85 miss each other in all bands once in 80,000 pairs.
-BANDS, BAND_ROWS = 24, 6
 SAMPLES = 384
+# Share of the pairs right at the threshold that may miss each other in all bands.
+MISSED = 1 / 80_000
+# Values that all bands take together, unless bands of one value need more.
+BAND_VALUES = 150
 BITS = 1024
 # Standard deviations that an estimate may lie below the threshold before a pair is left out.
 SLACK = 4.5
@@ -41,6 +44,21 @@ SLOTS = 1 << 23
 _FACTORS = np.random.default_rng(20).integers(1, 2**31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
+def band_shape(percent: int) -> tuple[int, int]:
+    """Number of bands and of values in each, so that pairs at the threshold
+    meet in a band but for a share of ``MISSED``.  Longer bands bring fewer unlike
+    pairs together, so they are as long as ``BAND_VALUES`` allows."""
+    def bands(rows: int) -> int:
+        return math.ceil(math.log(MISSED) / math.log1p(-min(percent / 100, 0.99) ** rows))
+
+    if not 0 < percent <= 100 or bands(1) > SAMPLES:
+        raise ValueError(f"{SAMPLES} samples cannot find pairs of {percent} % common shingles")
+    rows = 1
+    while bands(rows + 1) * (rows + 1) <= BAND_VALUES:
+        rows += 1
+    return bands(rows), rows
+
+
 def shingle_sets(text: pa.Array) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of every text.  A text of fewer
     words is one shingle; one without words has none."""
@@ -92,13 +110,13 @@ def most_differing_bits(threshold: float) -> int:
     return int(ones + 2 * ones**0.5 / 2) + 1
 
 
-def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketched(batches: Iterator[pa.RecordBatch], n_bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, "text"):
         sets = shingle_sets(batch.column("text"))
         samples = np.array([min_hashes(s) for s in sets])
-        bands = samples[:, :BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).astype(np.uint64)
-        keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), bands.shape[:2]).copy()
-        for k in range(BAND_ROWS):
+        bands = samples[:, :n_bands * rows].reshape(-1, n_bands, rows).astype(np.uint64)
+        keys = np.broadcast_to(np.arange(1, n_bands + 1, dtype=np.uint64), bands.shape[:2]).copy()
+        for k in range(rows):
             keys = mix(keys * np.uint64(3) ^ bands[:, :, k])
         digest = [np.array([s.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(s + np.uint64(1)))]).tobytes() if len(s)
                   else None for s in sets]
@@ -188,8 +206,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     without id has no component and is kept.  An empty table gives an empty
     result."""
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    shape = band_shape(percent)
     sketched = saved(docs.mapInArrow(
-        _sketched, "id long, n_shingles long, digest binary, bands array<long>, sketch array<long>"), "sketches")
+        lambda batches: _sketched(batches, *shape), "id long, n_shingles long, digest binary, bands array<long>, sketch array<long>"), "sketches")
     classes = saved(sketched.where(F.col("digest").isNotNull() & F.col("id").isNotNull()).groupBy("digest").agg(
         F.min("id").alias("class")), "equal-sets")
     members = sketched.join(classes, "digest")

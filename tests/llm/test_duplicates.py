@@ -10,7 +10,7 @@ import pytest
 
 import corpus_pipeline
 from postlake.llm.exact_dedup import drop_duplicates, mark_duplicates
-from postlake.llm.near_dedup import near_duplicates
+from postlake.llm.near_dedup import SAMPLES, band_shape, near_duplicates
 
 SCHEMA = "doc_id long, text string, source string, first_id long"
 
@@ -77,6 +77,21 @@ def test_near_groups(spark, rows):
         i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_corpus_has_no_texts_with_four_fifths_in_common(spark, sf):
+    # 104 words give 100 shingles; replacing the last 10 leaves 90 of 110 in common, 15 leave 85 of 115.
+    words = [f"w{i}" for i in range(104)]
+    texts = [words, words[:-10] + [f"x{i}" for i in range(10)], words[:-15] + [f"y{i}" for i in range(15)]]
+    docs = spark.createDataFrame([(i, " ".join(t), "s", 0) for i, t in enumerate(texts)], SCHEMA)
+    stage = dict(corpus_pipeline.STAGES)["near dedup"]
+    assert [r.doc_id for r in stage(spark, docs, sf).collect()] == [0, 2]
+
+
+@pytest.mark.parametrize("percent", [3, 50, 80, 85, 100])
+def test_bands_find_pairs_at_the_threshold(percent):
+    bands, rows = band_shape(percent)
+    assert bands * rows <= SAMPLES and (1 - (percent / 100) ** rows) ** bands <= 1 / 80_000
+
+
 def test_stages_keep_columns_of_an_empty_table(spark, sf):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES[:-1]:
