@@ -1,9 +1,9 @@
 """Toxicity of documents, with disguised words restored first.
 
 Insults are often written with digits for letters, with letters apart or
-repeated.  Such a token is a noisy copy of a word: every character has a few readings, and
-the most probable path through them under a character language model of the
-whole corpus is the restored word.  A document is then scored by the restored words
+repeated.  Such tokens are noisy copies of words: every character has a few readings, a
+gap between tokens may lie within a word, and the most probable path through
+them under a character language model of the whole corpus gives the restored words.  A document is then scored by the restored words
 and their beginnings that mark toxic documents among the labelled ones."""
 
 from __future__ import annotations
@@ -31,65 +31,106 @@ TOXIC = 0.7
 # Letters that digits and symbols stand for.
 READINGS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
             "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
-SWAPPED, REPEATED = 1.0, 2.5  # costs of reading a symbol as a letter and of dropping a repeated letter
+# Costs of reading a symbol as a letter, of dropping a repeated letter or a symbol, and of joining two tokens of several letters.
+SWAPPED, DROPPED, JOINED = 1.0, 2.5, 4.0
+# The letter after ORDER - 1 others is predicted; contexts seen less often than about PRIOR times lean on shorter ones.
+ORDER, PRIOR = 5, 5
+STATES = 27 ** (ORDER - 1)
+# Tokens that may be written otherwise than the word: a symbol that stands for a letter, or a doubled letter.
+DISGUISED = re.compile(rf"[{re.escape(''.join(READINGS))}]|(.)\1")
 _CODES = np.zeros(256, np.int32)
 _CODES[65:91] = _CODES[97:123] = np.arange(1, 27)
 
 
 def letter_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Log probabilities of a letter after two others (0: no letter), counted over all texts."""
+    """Log probabilities of a letter after the ones before it (0: no letter), counted over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(27**3, np.int64)
+        total = np.zeros(STATES * 27, np.int64)
         for batch in chunks(batches, "text"):
             codes = _CODES[text_bytes(batch.column("text"))[0]]
-            if len(codes) > 2:
-                total += np.bincount(codes[:-2] * 729 + codes[1:-1] * 27 + codes[2:], minlength=27**3)
+            if len(codes) >= ORDER:
+                n = len(codes) - ORDER + 1
+                run = codes[:n].copy()
+                for i in range(1, ORDER):
+                    run = run * 27 + codes[i:n + i]
+                np.add.at(total, run, 1)
         seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["triple", "n"])
+        for at in range(0, len(seen), 100_000):
+            own = seen[at:at + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(total[own])], ["run", "n"])
 
-    rows = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "triple long, n long").groupBy("triple").agg(
+    rows = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "run long, n long").groupBy("run").agg(
         F.sum("n").alias("n")).toArrow()
-    counts = np.full(27**3, 0.1)
-    counts[rows["triple"].to_numpy()] += rows["n"].to_numpy()
-    counts = counts.reshape(27, 27, 27)
-    return np.log(counts / counts.sum(axis=2, keepdims=True))
-
-
-def restore(token: str, model: np.ndarray) -> str:
-    """The most probable word behind a token in lower case."""
-    paths = {(0, 0): (0.0, "")}
-    for at, ch in enumerate(token):
-        letters = READINGS.get(ch, "") + (ch if "a" <= ch <= "z" else "")
-        after: dict[tuple[int, int], tuple[float, str]] = {}
-
-        def offer(state: tuple[int, int], score: float, text: str) -> None:
+    counts = np.zeros(STATES * 27, np.float32)
+    counts[rows["run"].to_numpy()] = rows["n"].to_numpy()
+    shares = np.full((1, 27), 1 / 27, np.float32)
+    for n in range(1, ORDER + 1):
+        own = counts.reshape(-1, 27**n).sum(axis=0).reshape(-1, 27)
+        shares = (own + PRIOR * (np.tile(shares, (27, 1)) if n > 1 else shares)) / (own.sum(axis=1, keepdims=True) + PRIOR)
+    return np.log(shares).ravel()
+
+
+def restore(tokens: str, model: np.ndarray) -> str:
+    """The most probable words behind tokens in lower case with single spaces
+    between them.  Every space may end a word or lie within one."""
+    table = memoryview(model)
+    paths: dict[int, tuple] = {0: (0.0, None)}  # by the last letters: score and linked characters
+    for at, ch in enumerate(tokens):
+        after: dict[int, tuple] = {}
+        if "a" <= ch <= "z" and (not at or ch != tokens[at - 1]):  # only one reading
+            code = ord(ch) - 96
+            for state, (score, text) in paths.items():
+                run = state * 27 + code
+                score += table[run]
+                run %= STATES
+                if run not in after or score > after[run][0]:
+                    after[run] = score, (text, ch)
+            paths = after
+            continue
+
+        def offer(state: int, score: float, text: tuple | None) -> None:
             if state not in after or score > after[state][0]:
                 after[state] = (score, text)
 
-        for (a, b), (score, text) in paths.items():
-            for x in letters:
-                code = ord(x) - 96
-                offer((b, code), score + model[a, b, code] - SWAPPED * (x != ch), text + x)
+        if ch == " ":
+            alone = tokens[at - 2:at - 1] in ("", " ") or tokens[at + 2:at + 3] in ("", " ")
+            for state, (score, text) in paths.items():
+                offer(state * 27 % STATES, score + table[state * 27], (text, ch))
+                offer(state, score - JOINED * (not alone), text)
+            paths = after
+            continue
+        plain = "a" <= ch <= "z"
+        letters = [(x, ord(x) - 96, SWAPPED * (x != ch)) for x in READINGS.get(ch, "") + ch * plain]
+        spare = at and ch == tokens[at - 1] or letters and not plain and not ch.isdigit()
+        for state, (score, text) in paths.items():
+            for x, code, cost in letters:
+                run = state * 27 + code
+                offer(run % STATES, score + table[run] - cost, (text, x))
             if not letters:  # other letters stay, separators go
-                offer((0, 0), score, text + ch) if ch.isalpha() else offer((a, b), score, text)
-            elif at and ch == token[at - 1]:
-                offer((a, b), score - REPEATED, text)
+                offer(0, score, (text, ch)) if ch.isalpha() else offer(state, score, text)
+            elif spare:
+                offer(state, score - DROPPED, text)
         paths = after
-    return max((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
+    text, found = max(((score + table[state * 27], text) for state, (score, text) in paths.items()), key=lambda x: x[0])[1], []
+    while text:
+        text, ch = text
+        found.append(ch)
+    return "".join(reversed(found))
 
 
 class Marks(dict):
-    """The marks of words, looked up by the word as written in lower case."""
+    """The marks of words, or of runs of tokens with spaces between, looked up as written in lower case."""
 
     def __init__(self, model: np.ndarray, chosen: dict[int, int] | None = None):
         self.model, self.chosen = model, chosen
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         bare = word.strip(string.punctuation)
-        if not bare.isalpha() and any(map(str.isalpha, bare)) or re.search(r"(.)\1\1", bare):
-            bare = restore(bare[:200], self.model) if len(bare) <= 200 else bare
-        found = () if not bare or bare.isdigit() else tuple(
-            zlib.crc32(x.encode()) % BUCKETS for x in {bare[:4] + "*", bare[:5] + "*", bare[:6] + "*", bare})
+        forms = {bare} if " " not in word and not bare.isdigit() else set()
+        if not bare.isalpha() or DISGUISED.search(word):
+            forms.update(restore(word, self.model).split())
+        found = tuple({zlib.crc32(x.encode()) % BUCKETS for form in forms if form for x in (
+            form[:4] + "*", form[:5] + "*", form[:6] + "*", form)})
         if self.chosen is not None:
             found = tuple(self.chosen[x] for x in found if x in self.chosen)
         if len(self) >= REMEMBERED:
@@ -97,6 +138,10 @@ class Marks(dict):
         self[word] = found
         return found
 
+    def of_text(self, text: str | None) -> set[int]:
+        """The marks of all words of a text, as written and as restored."""
+        return {m for w in words_of(text) for m in self[w]}
+
 
 def words_of(text: str | None) -> set[str]:
     """The different words of a text in lower case; four or more single letters in a row are one word."""
@@ -145,7 +190,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str =
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Marks(letters)
         for batch in chunks(batches, "text"):
-            found = [np.array(sorted({m for w in words_of(t) for m in known[w]}), np.int32).tobytes()
+            found = [np.array(sorted(known.of_text(t)), np.int32).tobytes()
                      for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.binary())], ["label", "marks"])
 
@@ -161,7 +206,7 @@ def score_toxicity(docs: DataFrame, model: Scorer, id_col: str = "doc_id", text_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Marks(model.letters, model.chosen)
         for batch in chunks(batches, "text"):
-            scores = [model.score({m for w in words_of(t) for m in known[w]}) for t in batch.column("text").to_pylist()]
+            scores = [model.score(known.of_text(t)) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(scores)], ["id", "score"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
