@@ -36,10 +36,13 @@ SWAPPED, DROPPED, JOINED = 1.0, 2.5, 4.0
 # The letter after ORDER - 1 others is predicted; contexts seen less often than about PRIOR times lean on shorter ones.
 ORDER, PRIOR = 5, 5
 STATES = 27 ** (ORDER - 1)
+# Between tokens of at most so many characters any gap may lie within a word; elsewhere the letters around it must suggest that.
+SHORT = 3
 # Tokens that may be written otherwise than the word: a symbol that stands for a letter, or a doubled letter.
 DISGUISED = re.compile(rf"[{re.escape(''.join(READINGS))}]|(.)\1")
 _CODES = np.zeros(256, np.int32)
 _CODES[65:91] = _CODES[97:123] = np.arange(1, 27)
+_FIRST_READING = str.maketrans({ch: letters[0] for ch, letters in READINGS.items()})
 
 
 def letter_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -122,7 +125,7 @@ class Marks(dict):
     """The marks of words, or of runs of tokens with spaces between, looked up as written in lower case."""
 
     def __init__(self, model: np.ndarray, chosen: dict[int, int] | None = None):
-        self.model, self.chosen = model, chosen
+        self.model, self.chosen, self.ends = model, chosen, {}
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         bare = word.strip(string.punctuation)
@@ -138,9 +141,40 @@ class Marks(dict):
         self[word] = found
         return found
 
+    def _ends(self, word: str) -> tuple[int, int, bool]:
+        """The last and first letters of a word as numbers, and whether it is short."""
+        codes = [ord(x) - 96 for x in word.translate(_FIRST_READING) if "a" <= x <= "z"]
+        last = first = 0
+        for code in codes[1 - ORDER:]:
+            last = last * 27 + code
+        for code in (codes + [0] * ORDER)[:ORDER - 1]:
+            first = first * 27 + code
+        if len(self.ends) >= REMEMBERED:
+            self.ends.clear()
+        self.ends[word] = found = (last, first, len(word) <= SHORT)
+        return found
+
+    def runs(self, words: list[str]) -> set[str]:
+        """Runs of tokens whose gaps may lie within words."""
+        if len(words) < 2:
+            return set()
+        ends = self.ends
+        last, first, short = np.array([ends.get(w) or self._ends(w) for w in words]).T
+        last, first = last[:-1], first[1:]
+        apart = last * 27
+        gain, together, apart = -self.model[apart] - JOINED, last, apart % STATES
+        for k in range(ORDER - 2, -1, -1):
+            code = first // 27**k % 27
+            together, apart = together * 27 + code, apart * 27 + code
+            gain += self.model[together] - self.model[apart]
+            together, apart = together % STATES, apart % STATES
+        doubtful = (short[:-1] & short[1:] == 1) | (gain > 0)
+        edges = np.flatnonzero(np.diff(doubtful, prepend=False, append=False))
+        return {" ".join(words[a:b + 1]) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())}
+
     def of_text(self, text: str | None) -> set[int]:
         """The marks of all words of a text, as written and as restored."""
-        return {m for w in words_of(text) for m in self[w]}
+        return {m for w in words_of(text) | self.runs((text or "").lower().split()) for m in self[w]}
 
 
 def words_of(text: str | None) -> set[str]:

@@ -146,12 +146,14 @@ def test_disguised_words_are_restored(spark):
     assert "idiot" in toxicity.words_of("you I D I O T now")
 
 
-def test_disguises_at_edges_are_restored(spark):
+def test_disguises_at_edges_and_gaps_are_restored(spark):
     # Mild insults, disguised here on purpose.
     text = "what a stupid idea and you idiot are the clown that said it to you at a time " * 50
     model = toxicity.letter_model(spark.createDataFrame([(1, text, None, None)], DOCS))
     known = toxicity.Marks(model)
-    for disguised, word in [("$tupid", "stupid"), ("!diot", "idiot"), ("stuupid", "stupid"), ("!d!ot!!", "idiot"), ("x" * 300 + " 1d10t", "idiot")]:
+    for disguised, word in [("$tupid", "stupid"), ("!diot", "idiot"), ("stuupid", "stupid"), ("!d!ot!!", "idiot"),
+                            ("what a s t u p i d idea", "stupid"), ("y o u i d i o t", "idiot"), ("stu pid", "stupid"),
+                            ("said clo wn", "clown"), ("stupi d", "stupid"), ("x" * 300 + " 1d10t", "idiot")]:
         assert set(known[word]) <= known.of_text(disguised), disguised
     assert toxicity.restore("$tupid" * 50, model) == "stupid" * 50
     assert toxicity.restore("you at a time", model) == "you at a time"
