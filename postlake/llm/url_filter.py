@@ -1,7 +1,7 @@
 """Filtering pages by url: explicit rules first, then path templates.
 
-The templates of a host form a tree.  Segments that few pages share become
-wildcards.  Sibling branches that differ in one segment and whose labelled
+The templates of a host form a tree.  Segments that few pages of their branch
+share become wildcards.  Sibling branches that differ in one segment and whose labelled
 pages were judged alike are merged.  A template is rejected if nearly all of its
 labelled pages are bad, smoothed so that a few pages do not suffice."""
 
@@ -15,8 +15,8 @@ from postlake.session import saved
 
 # Host (with its subdomains) and beginning of the path, and what happens to such pages.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-# A segment stays literal if this many pages of its host have it there, and this share of them.
-LEAST_PAGES, LEAST_SHARE = 5, 0.05
+# A segment stays literal if this many pages of its branch have it there.
+LEAST_PAGES = 5
 # Smoothed share of bad pages from which a template is rejected.
 REJECT = 0.9
 
@@ -40,17 +40,28 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+def _with_literals(paths: DataFrame, depth: str) -> DataFrame:
+    """One row for each segment of ``paths``, with ``literal`` if enough pages
+    share it below the first ``depth`` segments of their path."""
+    segments = paths.select("*", F.posexplode(F.split(F.expr("substring(path, 2)"), "/")).alias("at", "segment")).withColumn(
+        "branch", F.xxhash64(F.expr(f"substring_index(path, '/', {depth} + 1)")))
+    keys = ["host", "branch", "at", "segment"]
+    common = segments.groupBy(*keys).agg(F.sum("n").alias("pages")).where(F.col("pages") >= LEAST_PAGES).select(
+        *keys, F.col("segment").alias("literal"))
+    return segments.join(common, keys, "left")
+
+
 def path_templates(paths: DataFrame) -> DataFrame:
-    """``template`` (segments, null for a wildcard) of each (host, path) of ``paths`` (host, path, n)."""
-    segments = paths.select("host", "path", "n", F.posexplode(F.split(F.expr("substring(path, 2)"), "/")).alias(
-        "at", "segment"))
-    common = segments.groupBy("host", "at", "segment").agg(F.sum("n").alias("pages"))
-    known = common.groupBy("host", "at").agg(F.sum("pages").alias("all"))
-    common = common.join(known, ["host", "at"]).where(
-        (F.col("pages") >= LEAST_PAGES) & (F.col("pages") >= LEAST_SHARE * F.col("all"))).select(
-        "host", "at", "segment", F.col("segment").alias("literal"))
-    return segments.join(common, ["host", "at", "segment"], "left").groupBy("host", "path").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("at", "literal"))), lambda x: x["literal"]).alias("template"))
+    """``template`` (segments, null for a wildcard) of each (host, path) of ``paths`` (host, path, n).
+
+    Segments are counted below their own parent as far as enough pages share
+    the way there.  Below that, the small branches of one parent are counted together."""
+    shared = _with_literals(paths, "at").groupBy("host", "path").agg(
+        F.first("n").alias("n"), F.count("literal").cast("int").alias("depth"))
+    literal = F.when(F.col("at") < F.col("depth"), F.col("segment")).otherwise(F.col("literal"))
+    return _with_literals(shared, "depth").groupBy("host", "path").agg(F.transform(
+        F.sort_array(F.collect_list(F.struct("at", F.when(F.col("at") != F.col("depth"), literal).alias("literal")))),
+        lambda x: x["literal"]).alias("template"))
 
 
 def template_verdicts(templates: DataFrame) -> DataFrame:

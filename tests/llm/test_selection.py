@@ -100,6 +100,14 @@ def test_bad_templates_are_rejected(spark):
     assert {(r.page_id % 2, r.verdict) for r in got} == {(1, "block"), (0, "allow")}
 
 
+def test_small_sections_of_a_large_host_are_judged_apart(spark):
+    urls = [f"http://a.example.com/{'de' if i < 40 else 'es' if i < 70 else f's{i % 3}'}/{i}" for i in range(1000)]
+    urls += [f"http://b.example.com/user{i}/{'ads' if i % 2 else 'posts'}/{i}" for i in range(100)]
+    got = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == set(range(40))
+    assert {r.template for r in got if r.page_id >= 1000} == {"/*/ads/*", "/*/posts/*"}
+
+
 def test_packed_pieces_restore_all_tokens(spark):
     docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(TEXTS * 3)], DOCS)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
