@@ -2,8 +2,8 @@
 
 Counts of words, symbols and repetition are taken from whole texts with SQL
 functions.  Instead of fixed limits, every pair of language and source has its own: quantile
-sketches of the ratios give an upper fence beyond which a text is unusual for
-its kind.  Small groups use the merged sketch of their language, or of all
+sketches of the ratios give the upper limits beyond which only the tail of
+such texts lies.  Small groups use the merged sketch of their language, or of all
 documents."""
 
 from __future__ import annotations
@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from postlake.llm.common import SPACE, let, read_parquet
 from postlake.session import saved
 
-# Ratios that are judged, each with the distance beyond the fence that is always allowed.
-RATIOS = {"symbol_ratio": 0.02, "dup_line_ratio": 0.1, "repeat_ratio": 0.1, "word_length": 2.0}
-# The fence lies this many interquartile ranges above the upper quartile.
-RANGES = 3.0
+RATIOS = ["symbol_ratio", "dup_line_ratio", "repeat_ratio", "word_length"]
+# Share of a group's documents that lie within the limit of a ratio, and the size of sketches that tell it to about 0.2 %.
+WITHIN, SKETCH = 0.98, 1600
 # Groups of fewer documents take the thresholds of the next larger group.
 LEAST_DOCUMENTS = 100
 
@@ -50,21 +49,17 @@ def text_counts(text: Column) -> Column:
         _repeated_words(w).cast("long").alias("n_repeat_words")))
 
 
-def _fences(measured: DataFrame) -> DataFrame:
+def _limits(measured: DataFrame) -> DataFrame:
     """Upper limits of every ratio for each pair of language and source."""
     sketches = saved(measured.where("n_words > 0").groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(c).alias(c) for c in RATIOS]), "ratio-sketches")
+        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(c, SKETCH).alias(c) for c in RATIOS]), "ratio-sketches")
 
     def merged(*keys: str) -> DataFrame:
-        return sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(c).alias(c) for c in RATIOS])
+        return sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(c, SKETCH).alias(c) for c in RATIOS])
 
     def limits(sketch: DataFrame, keys: list[str], name: str) -> DataFrame:
-        def cut(c: str, q: float) -> Column:
-            return F.kll_sketch_get_quantile_double(c, F.lit(q))
-
         return sketch.select(*[F.col(k).alias(f"{name}_{k}") for k in keys], F.struct("n", *[
-            (cut(c, 0.75) + RANGES * (cut(c, 0.75) - cut(c, 0.25)) + spare).alias(c)
-            for c, spare in RATIOS.items()]).alias(name))
+            F.kll_sketch_get_quantile_double(c, F.lit(WITHIN)).alias(c) for c in RATIOS]).alias(name))
 
     own = limits(sketches, ["lang", "source"], "own")
     by_lang = limits(merged("lang"), ["lang"], "wide")
@@ -81,7 +76,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     Texts under 50 words, or with over half of their words in repeated
     windows, fail outright (so do null and empty texts).  The others are kept unless a
-    ratio lies beyond the fence of their language and source.  Null languages
+    ratio lies beyond the limit of their language and source.  Null languages
     and sources form groups of their own."""
     counted = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(source_col).alias("source"),
                           text_counts(F.col(text_col)).alias("c"))
@@ -92,7 +87,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         (F.col("c.n_symbols") / F.greatest("c.word_chars", F.lit(1))).alias("symbol_ratio"),
         (F.col("c.lines.dup") / lines).alias("dup_line_ratio"), (F.col("c.n_repeat_words") / words).alias("repeat_ratio"),
         (F.col("c.word_chars") / words).alias("word_length")), "text-counts")
-    judged = measured.join(_fences(measured), F.col("lang").eqNullSafe(F.col("own_lang"))
+    judged = measured.join(_limits(measured), F.col("lang").eqNullSafe(F.col("own_lang"))
                            & F.col("source").eqNullSafe(F.col("own_source")), "left")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     usual = F.lit(True)

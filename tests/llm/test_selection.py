@@ -44,6 +44,16 @@ def test_counts_of_rules(spark):
     assert judge_quality(docs.limit(0)).count() == 0
 
 
+def test_limits_follow_the_tail_of_a_group(spark):
+    # A fifth of the made-up tables repeats many lines, which is usual for them; one text of symbols is not.
+    rows = []
+    for i in range(500):
+        lines = [" ".join(f"w{i}x{j}y{k}" for k in range(8)) for j in range(20)]
+        rows.append((i, "\n".join(lines + ["total"] * 8 * (i % 5 == 0)) + " #" * 200 * (i == 1), "en", "tables"))
+    got = judge_quality(spark.createDataFrame(rows, DOCS)).where("not kept").collect()
+    assert [r.doc_id for r in got] == [1]
+
+
 def _targets(sizes, weights=(5, 2, 1)):
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight, target, total = {s: weights[i % 3] for i, s in enumerate(names)}, {}, sum(sizes.values())
