@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from postlake.llm.common import chunks, held_out, labelled_ids, read_parquet, text_bytes, with_labels
 
-# The scorer is fitted on at most this many labelled documents, with at most so many marks.
-LABELLED, MARKS = 8_000, 256
+# The scorer is fitted on at most this many labelled documents.
+LABELLED = 8_000
 BUCKETS = 1 << 22
 # Evidence (occurrences times log lift) that a mark needs, so that rare words do not become marks by chance.
 EVIDENCE = 12.0
@@ -34,7 +34,7 @@ READINGS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g
 # Costs of reading a symbol as a letter, of dropping a repeated letter or a symbol, and of joining two tokens of several letters.
 SWAPPED, DROPPED, JOINED = 1.0, 2.5, 4.0
 # The letter after ORDER - 1 others is predicted; contexts seen less often than about PRIOR times lean on shorter ones.
-ORDER, PRIOR = 5, 5
+ORDER, PRIOR = 4, 5
 STATES = 27 ** (ORDER - 1)
 # Between tokens of at most so many characters any gap may lie within a word; elsewhere the letters around it must suggest that.
 SHORT = 3
@@ -50,7 +50,8 @@ def letter_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(STATES * 27, np.int64)
         for batch in chunks(batches, "text"):
-            codes = _CODES[text_bytes(batch.column("text"))[0]]
+            data, bounds = text_bytes(batch.column("text"))
+            codes = np.insert(_CODES[data], bounds[1:], 0)  # a text's letters do not go on in the next one
             if len(codes) >= ORDER:
                 n = len(codes) - ORDER + 1
                 run = codes[:n].copy()
@@ -198,7 +199,7 @@ class Scorer:
         fine = np.bincount(np.concatenate([m for m, t in zip(marks, toxic) if not t] or [[0]]).astype(int), minlength=BUCKETS)
         seen = np.flatnonzero(bad > 2)
         evidence = bad[seen] * np.log(bad[seen] / (bad[seen] + fine[seen] + 0.1) / base)
-        best = seen[np.argsort(-evidence, kind="stable")[:MARKS]][:(evidence > EVIDENCE).sum()]
+        best = seen[evidence > EVIDENCE]
         self.chosen = {int(m): k for k, m in enumerate(best)}
         x = np.zeros((n, len(best) + 1))
         x[:, -1] = 1
