@@ -34,6 +34,8 @@ COVERED = 0.96
 SAMPLE, WITHIN = 64, 0.75
 # Vectors compared at a time.
 BLOCK = 1024
+# Neighbours that a task holds before it merges them.
+HELD = 1_000_000
 
 
 def usable(rows: DataFrame, vector: str) -> Column:
@@ -60,6 +62,25 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return scores, np.broadcast_to(ids, scores.shape)
 
 
+def _merged(parts: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """The k best different ids of every query among rows of query, id and score."""
+    query, found, score = (np.concatenate(x) for x in zip(*parts))
+    order = np.lexsort((-score, found, query))
+    query, found, score = query[order], found[order], score[order]
+    new = np.append(True, (query[1:] != query[:-1]) | (found[1:] != found[:-1]))
+    query, found, score = query[new], found[new], score[new]
+    order = np.lexsort((found, -score, query))
+    query, found, score = query[order], found[order], score[order]
+    opens = np.flatnonzero(np.append(True, query[1:] != query[:-1]))
+    top = np.arange(len(query)) - np.repeat(opens, np.diff(np.append(opens, len(query)))) < k
+    return query[top], found[top], score[top]
+
+
+def _batches(rows: tuple[np.ndarray, ...]) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(rows[0]), 100_000):
+        yield pa.RecordBatch.from_arrays([pa.array(x[at:at + 100_000]) for x in rows], ["query", "id", "score"])
+
+
 class Tables:
     """The directions and cells of all hash tables."""
 
@@ -208,15 +229,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, id_col: st
     visits = _blocks(wanted.select("id", "vector").mapInArrow(hashed(True), fields), "query")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
         for batch in batches:
             for ids, own, others, theirs in zip(*(batch.column(c) for c in (
                     "query_ids", "query_vectors", "point_ids", "point_vectors"))):
                 query, point = (np.frombuffer(x.as_buffer(), np.int64) for x in (ids, others))
                 a, b = (np.frombuffer(x.as_buffer(), np.float64).reshape(-1, size) for x in (own, theirs))
                 scores, found = _best(a @ b.T, point, k + 1)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(query, scores.shape[1])), pa.array(found.ravel()), pa.array(scores.ravel())],
-                    ["query", "id", "score"])
+                held.append((np.repeat(query, scores.shape[1]), found.ravel(), scores.ravel()))
+                n += scores.size
+                if n > HELD:
+                    held = [_merged(held, k + 1)]
+                    n = len(held[0][0])
+                    if n > HELD // 2:  # many different queries
+                        yield from _batches(held[0])
+                        held, n = [], 0
+        if held:
+            yield from _batches(_merged(held, k + 1))
 
     met = visits.join(filed, "bucket").mapInArrow(compare, "query long, id long, score double")
     # The same neighbour can come from several tables.

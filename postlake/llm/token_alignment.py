@@ -3,7 +3,7 @@
 Both token sequences of a text cover the same bytes.  Where tokens of both end
 together, the text falls into groups that correspond to each other.  Each text is
 first tokenised whole; shared ends before a token that opens with a space then cut it into windows,
-mostly of one word.  The same windows come again and again, so their groups are looked up by their ids.
+mostly of one word.  The same windows come again and again: each is aligned once and looked up by its ids.
 
 A linked pair ends at the same byte, so one token's bytes end with the other's.  The
 vocabularies alone therefore bound the number of different pairs (a token
@@ -11,7 +11,6 @@ has no more endings than bytes), whatever the size of the corpus."""
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
@@ -19,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +26,6 @@ from postlake.llm.common import chunks, mix, read_parquet
 from postlake.llm.vocabularies import byte_tokens, piece_tokens, sizes, vocabulary_folder
 from postlake.session import saved
 
-# Windows remembered in a worker, and the most tokens that one may have to be remembered.
-REMEMBERED, WORDY = 300_000, 24
 # Texts that are aligned together; the more, the more windows are alike.
 TEXT_BYTES = 2 << 20
 
@@ -49,96 +47,86 @@ def possible_pairs(folder: str) -> np.ndarray:
 
 
 class Aligner:
-    """Aligns texts; remembers the groups of windows by the ids on both sides."""
+    """Aligns batches of texts.  Windows with the same ids are aligned once in a batch."""
 
     def __init__(self, folder: str):
-        self.first, self.second = byte_tokens(folder), piece_tokens(folder)
-        self.number = {pair: k for k, pair in enumerate(possible_pairs(folder).tolist())}
-        self.first_size, self.second_size = sizes(self.first.bytes), sizes(self.second.bytes)
-        self.first_length, self.second_length = self.first_size.tolist(), self.second_size.tolist()
-        self.opens = [np.array([b[:1] == b" " for b in side.bytes]) for side in (self.first, self.second)]
-        self.known: dict[tuple, tuple[str, bytes]] = {}
-
-    def window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, bytes]:
-        """The groups of a window as text, and the numbers of its linked pairs."""
-        size, other_size = self.first_length, self.second_length
-        groups, links = [], []
-        i = j = done = start = 0
-        end, other_end = size[a[0]], other_size[b[0]]
-        while True:
-            if end == other_end:
-                groups.append(f"{','.join(map(str, a[done:i + 1]))}|{','.join(map(str, b[start:j + 1]))}")
-                links.append(self.number[a[i] << 32 | b[j]])
-                done, start = i + 1, j + 1
-                if done == len(a):
-                    return ";".join(groups), array("i", links).tobytes()
-            if end <= other_end:
-                i += 1
-                end += size[a[i]]
-            else:
-                j += 1
-                other_end += other_size[b[j]]
+        self.sides = byte_tokens(folder), piece_tokens(folder)
+        self.pairs = possible_pairs(folder)
+        self.sizes = [sizes(side.bytes) for side in self.sides]
+        self.opens = [np.array([b[:1] == b" " for b in side.bytes]) for side in self.sides]
+        self.digits = pa.array([str(i) for i in range(max(map(len, self.sizes)))])
 
     def align(self, texts: list[str]) -> list[tuple[int, int, str, bytes]]:
         """Tokens of both sides, digest of the groups and linked pairs of each
         text; zeros where either side does not cover the text exactly."""
         out = [(0, 0, "", b"")] * len(texts)
-        sides, kept = ([], []), []
-        for k, (text, b) in enumerate(zip(texts, self.second.ids(texts))):
-            a, whole = self.first.ids(" " + text), f" {text}".encode("utf-8", "surrogatepass")
-            if text and b"".join(map(self.first.bytes.__getitem__, a)) == whole == b"".join(
-                    map(self.second.bytes.__getitem__, b)):
+        first, second = self.sides
+        tokens, kept = ([], []), []
+        for k, (text, b) in enumerate(zip(texts, second.ids(texts))):
+            a, whole = first.ids(" " + text), f" {text}".encode("utf-8", "surrogatepass")
+            if text and b"".join(map(first.bytes.__getitem__, a)) == whole == b"".join(
+                    map(second.bytes.__getitem__, b)):
                 kept.append(k)
-                sides[0].append(a)
-                sides[1].append(b)
+                tokens[0].append(a)
+                tokens[1].append(b)
         if not kept:
             return out
         # The texts' bytes one after another: both sides also end together at the end of every text.
-        flat = [list(chain.from_iterable(side)) for side in sides]
-        ids = [np.array(x, np.int64) for x in flat]
-        stops = [np.cumsum(list(map(len, side))) for side in sides]
-        _, *ends = np.intersect1d(np.cumsum(self.first_size[ids[0]]), np.cumsum(self.second_size[ids[1]]),
-                                  assume_unique=True, return_indices=True)
+        counts = [np.fromiter(map(len, side), np.int64, len(side)) for side in tokens]
+        ids = [np.fromiter(chain.from_iterable(side), np.int64, int(n.sum())) for side, n in zip(tokens, counts)]
+        _, *ends = np.intersect1d(*(np.cumsum(size[x]) for size, x in zip(self.sizes, ids)), assume_unique=True,
+                                  return_indices=True)
         opens = [np.append(flags[x[1:]], True)[end] for flags, x, end in zip(self.opens, ids, ends)]
-        cut = opens[0] & opens[1]
-        ends = [end[cut] + 1 for end in ends]
-        starts = [np.append(0, end[:-1]) for end in ends]
-        first, same = _alike(ids, starts, ends)
-        found = []
-        for p, q, r, t in zip(starts[0][first].tolist(), ends[0][first].tolist(), starts[1][first].tolist(),
-                              ends[1][first].tolist()):
-            window = tuple(flat[0][p:q]), tuple(flat[1][r:t])
-            own = self.known.get(window)
-            if own is None:
-                own = self.window(*window)
-                if q - p <= WORDY and t - r <= WORDY:
-                    if len(self.known) >= REMEMBERED:
-                        self.known.clear()
-                    self.known[window] = own
-            found.append(own)
-        groups, links = zip(*found)
-        at = 0
-        for k, a, b, end in zip(kept, *sides, np.searchsorted(ends[0], stops[0]).tolist()):
-            own, at = same[at:end + 1].tolist(), end + 1
-            digest = sha256(";".join(map(groups.__getitem__, own)).encode()).hexdigest()
-            out[k] = len(a), len(b), digest, b"".join(map(links.__getitem__, own))
+        ends = [end + 1 for end in ends]
+        cut = np.flatnonzero(opens[0] & opens[1]) + 1  # groups before the end of each window
+        groups = np.append(0, cut[:-1]), cut
+        windows = [(np.append(0, end)[groups[0]], end[cut - 1]) for end in ends]
+        chosen, same = _alike(ids, windows)
+        own, bounds = _spans(groups[0][chosen], groups[1][chosen])
+        texts_of, links = self._groups(ids, [(np.append(0, end)[own], end[own]) for end in ends], bounds)
+        last = np.searchsorted(windows[0][1], np.cumsum(counts[0])) + 1  # windows before the end of each text
+        starts = np.append(0, last[:-1])
+        every, linked = _spans(bounds[same], bounds[same + 1])
+        links, linked = links[every].tobytes(), 4 * linked
+        for k, a, b, start, end in zip(kept, *counts, starts.tolist(), last.tolist()):
+            digest = sha256(";".join(map(texts_of.__getitem__, same[start:end].tolist())).encode()).hexdigest()
+            out[k] = int(a), int(b), digest, links[linked[start]:linked[end]]
         return out
 
+    def _groups(self, ids: list[np.ndarray], groups: list[tuple], windows: np.ndarray) -> tuple[list[str], np.ndarray]:
+        """Text of every window and the pair numbers of its groups, for groups given by their token ranges."""
+        joined = []
+        for own, (start, end) in zip(ids, groups):
+            places, bounds = _spans(start, end)
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), self.digits.take(pa.array(own[places])))
+            joined.append(pc.binary_join(lists, ","))
+        texts = pc.binary_join(pa.ListArray.from_arrays(
+            pa.array(windows, pa.int32()), pc.binary_join_element_wise(*joined, "|")), ";")
+        last = [own[end - 1] for own, (_, end) in zip(ids, groups)]
+        return texts.to_pylist(), np.searchsorted(self.pairs, last[0] << 32 | last[1]).astype("<i4")
 
-def _alike(ids: list[np.ndarray], starts: list[np.ndarray], ends: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+
+def _spans(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of the given ranges one after another, and where each range begins among them."""
+    bounds = np.append(0, np.cumsum(end - start))
+    return np.arange(bounds[-1]) + np.repeat(start - bounds[:-1], end - start), bounds
+
+
+def _alike(ids: list[np.ndarray], windows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
     """One window of each kind, and the kind of every window.  Windows are
     sorted by a hash of their ids and then compared with the one chosen."""
-    windows, key, places = len(starts[0]), np.zeros(len(starts[0]), np.uint64), []
-    for side, (own, start, end) in enumerate(zip(ids, starts, ends)):
-        of = np.repeat(np.arange(windows), end - start)
+    n = len(windows[0][0])
+    key, places = np.zeros(n, np.uint64), []
+    for side, (own, (start, end)) in enumerate(zip(ids, windows)):
+        of = np.repeat(np.arange(n), end - start)
         place = np.arange(len(own)) - start[of]
         key = mix(key + np.add.reduceat(mix((own << 32 | place << 1 | side).astype(np.uint64)), start))
         places.append((of, place))
     _, first, same = np.unique(key, return_index=True, return_inverse=True)
     chosen = first[same]
-    for own, start, end, (of, place) in zip(ids, starts, ends, places):
+    for own, (start, end), (of, place) in zip(ids, windows, places):
         if not (np.array_equal((end - start)[chosen], end - start) and np.array_equal(own[start[chosen[of]] + place], own)):
-            return np.arange(windows), np.arange(windows)  # different windows with one hash
+            return np.arange(n), np.arange(n)  # different windows with one hash
     return first, same
 
 
