@@ -411,3 +411,22 @@ SELECT l.post_id, l.community, f.captured_at AS first_captured_at, l.captured_at
             THEN (l.num_comments - f.num_comments) / ((epoch_us(l.captured_at) - epoch_us(f.captured_at)) / 3.6e9) END AS comments_per_hour
 FROM l JOIN f USING (post_id)
 """
+
+
+def flair_daily_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each flair, trimmed and lower-cased, in every community's
+    daily listing.  Posts without a flair are a group of their own."""
+    listing = C.daily_listing(tables.captures(spark, base_dir), tables.runs(spark, base_dir))
+    day = ["community", "snapshot_date"]
+    # A post shown twice counts at its better rank; everything below keeps the listing's partitioning.
+    posts = listing.groupBy(*day, "post_id").agg(F.min_by(F.struct("link_flair_text"), "listing_rank").alias("_p"))
+    flair = F.lower(PF.trim_white_space(F.col("_p.link_flair_text")))
+    counts = posts.groupBy(*day, flair.alias("flair")).agg(F.count("*").alias("posts"))
+    return counts.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy(*day)))
+
+
+FLAIR_DAILY_SHARE_SQL = """
+WITH l AS (SELECT * FROM (__LISTING__) QUALIFY row_number() OVER (PARTITION BY capture_id, post_id ORDER BY listing_rank) = 1),
+f AS (SELECT community, snapshot_date, __FLAIR__ AS flair, count(*) AS posts FROM l GROUP BY ALL)
+SELECT *, posts / sum(posts) OVER (PARTITION BY community, snapshot_date) AS share FROM f
+""".replace("__LISTING__", Q.DAILY_LISTING_SQL).replace("__FLAIR__", Q.sql(Q.LOWER, Q.sql(Q.TRIM_WHITE_SPACE, "link_flair_text")))

@@ -21,6 +21,11 @@ LISTING_CAPTURES = _struct(
     ("subreddit_subscribers", L), ("captured_at", TS),
 )
 
+# One row per delivery of one page of a listing, as the forum's API sent it.
+LISTING_RESPONSES = _struct(
+    ("capture_id", L), ("page", I), ("received_at", TS), ("community", S), ("snapshot_date", DT), ("body", S),
+)
+
 # One row per attempt of the extraction job for one community and day.
 CAPTURE_RUNS = _struct(
     ("capture_id", L), ("community", S), ("snapshot_date", DT), ("attempt", I),
@@ -60,6 +65,7 @@ POST_TYPED = _struct(
 
 TABLES = {
     "listing_captures": LISTING_CAPTURES,
+    "listing_responses": LISTING_RESPONSES,
     "capture_runs": CAPTURE_RUNS,
     "raw_wide_rows": RAW_WIDE_ROWS,
     "raw_narrow_rows": RAW_NARROW_ROWS,

@@ -88,6 +88,21 @@ class FileSystem:
     def mkdirs(self, p: str) -> None:
         self.fs.mkdirs(self.path(p))
 
+    def write_text(self, p: str, text: str) -> None:
+        """Write a small new file; fails if it exists."""
+        out = self.fs.create(self.path(p), False)
+        try:
+            out.write(bytearray(text.encode()))
+        finally:
+            out.close()
+
+    def read_text(self, p: str) -> str:
+        stream = self.fs.open(self.path(p))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def delete_own(self, p: str) -> None:
         """Delete a folder this job created itself during the current run."""
         self.fs.delete(self.path(p), True)

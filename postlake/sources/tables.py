@@ -30,3 +30,7 @@ def raw_narrow(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def watched(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "watched_communities")
+
+
+def responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "listing_responses")

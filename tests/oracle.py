@@ -10,7 +10,7 @@ from datetime import datetime
 import duckdb
 
 TABLES = ["listing_captures", "capture_runs", "raw_wide_rows", "raw_narrow_rows",
-          "watched_communities"]
+          "watched_communities", "listing_responses"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
