@@ -23,7 +23,7 @@ from postlake.operators import curate as K
 from postlake.schemas import NARROW_COLUMNS, POST_TYPED, WIDE_COLUMNS
 from postlake.session import work_dir
 from postlake.sources import catalog, csv, raw_zone, tables
-from postlake.sources.publish import publish
+from postlake.sources.publish import publish, published
 
 HOT_COMMUNITY = "clinchcraft"
 
@@ -82,7 +82,7 @@ def transform(spark: SparkSession, raw_path: str, out_path: str, table: str,
     complete = K.drop_incomplete(reader(spark, raw_path))
     lo, hi = checked_bounds(complete)
     publish(curate(complete, lo, hi), out_path, name, num_files)
-    return catalog.register_table(spark, table, out_path)
+    return catalog.register_table(spark, table, published(spark, out_path))
 
 
 def curate_partitioned(df: DataFrame, by: list[str]) -> DataFrame:
@@ -136,7 +136,7 @@ def curate_wide_snapshot(spark: SparkSession, base_dir: str, community: str = HO
     curated, ws = curated_snapshot(spark, base_dir, community, day, "curate_wide_snapshot")
     path = f"{ws}/curated"
     publish(curated, path, "curated_posts")
-    return catalog.register_table(spark, table, path)
+    return catalog.register_table(spark, table, published(spark, path))
 
 
 def curate_narrow_snapshot(spark: SparkSession, base_dir: str, community: str = HOT_COMMUNITY,
@@ -169,28 +169,23 @@ def extract_listings_to_raw(spark: SparkSession, base_dir: str, n: int = 50) ->
     return read_landed(spark, ws)
 
 
-def backfill(captures: DataFrame, runs: DataFrame, root: str, first, last, n: int = 50,
-             months_per_write: int = 3) -> None:
-    """Re-extract and re-land the days first..last, a few months per write.
+def backfill(captures: DataFrame, runs: DataFrame, root: str, first, last, n: int = 50) -> None:
+    """Make the raw zone of the days first..last what one extraction would land now.
 
-    Each write replaces only its own partitions, so a stopped backfill can
-    be resumed (or repeated) and gives the same raw zone as one clean run."""
-    months = [m.isoformat() for m in _months(first, last)][::months_per_write]
-    for i, start in enumerate(months):
-        end = months[i + 1] if i + 1 < len(months) else None
-        cond = (F.col("snapshot_date") >= F.greatest(F.lit(start).cast("date"), F.lit(first))) & \
-               (F.col("snapshot_date") <= F.lit(last))
-        if end is not None:
-            cond = cond & (F.col("snapshot_date") < F.lit(end).cast("date"))
-        extract_to_raw(captures.where(cond), runs.where(cond), root, n)
-
-
-def _months(first, last):
-    import datetime as _dt
-    cur = _dt.date(first.year, first.month, 1)
-    while cur <= last:
-        yield cur
-        cur = _dt.date(cur.year + (cur.month == 12), cur.month % 12 + 1, 1)
+    Community-days that are due are landed anew.  Those that were landed earlier but are no
+    longer due, because their run was later marked as failed, are landed as
+    empty snapshots.  Only partitions in the range are replaced, so a stopped
+    backfill can be repeated and gives the same raw zone as one clean run."""
+    spark = captures.sparkSession
+    due = F.col("snapshot_date").between(F.lit(first), F.lit(last))
+    landed = raw_zone.landed_days(spark, root, first, last)
+    listing = extract(captures.where(due), runs.where(due), n)
+    raw_zone.land(listing, root)
+    if landed:
+        keys = listing.select("community", F.col("snapshot_date").cast("string")).distinct()
+        earlier = spark.createDataFrame(landed, "community string, snapshot_date string")
+        for community, day in earlier.join(keys, ["community", "snapshot_date"], "left_anti").collect():
+            raw_zone.land_nothing(spark, root, community, day)
 
 
 def backfill_raw_snapshots(spark: SparkSession, base_dir: str, first=None, last=None,
@@ -233,7 +228,7 @@ def publish_curated_files(spark: SparkSession, base_dir: str, num_files: int = 1
     curated, ws = curated_snapshot(spark, base_dir, name="publish_curated_files")
     path = f"{ws}/published"
     publish(curated, path, name, num_files)
-    return spark.read.parquet(path)
+    return spark.read.schema(curated.schema).parquet(published(spark, path))
 
 
 def register_curated_table(spark: SparkSession, base_dir: str,
@@ -242,7 +237,7 @@ def register_curated_table(spark: SparkSession, base_dir: str,
     curated, ws = curated_snapshot(spark, base_dir, name="register_curated_table")
     path = f"{ws}/published"
     publish(curated, path, table)
-    return catalog.register_table(spark, table, path)
+    return catalog.register_table(spark, table, published(spark, path))
 
 
 DERBY_URL = "jdbc:derby:memory:postlake_warehouse;create=true"

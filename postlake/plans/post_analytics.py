@@ -18,7 +18,7 @@ from postlake import functions as PF
 from postlake.functions import sql_text as Q
 from postlake.operators import captures as C
 from postlake.session import materialize, work_dir
-from postlake.sources import catalog, tables
+from postlake.sources import catalog, commits, tables
 
 DEDUP_SQL = (
     "SELECT * FROM listing_captures "
@@ -48,48 +48,42 @@ def post_attributes(captures: DataFrame, *columns: str) -> DataFrame:
 
 # ------------------------------------------------------------ post state
 
-def post_state(captures: DataFrame) -> DataFrame:
-    """Latest values of each post plus first capture time and times seen."""
-    payload = ["community", "title", "url", "author_name", "score", "num_comments",
-               "upvote_ratio", "last_snapshot", "last_captured_at"]
-    src = captures.select(
-        "post_id", "capture_id", "listing_rank", "captured_at", "community", "title", "url",
-        F.col("author.name").alias("author_name"), "score", "num_comments", "upvote_ratio",
-        F.col("snapshot_date").alias("last_snapshot"), F.col("captured_at").alias("last_captured_at"))
-    return src.groupBy("post_id").agg(
-        F.max_by(F.struct(*payload), C.appearance_order()).alias("_l"),
-        F.min("captured_at").alias("first_captured_at"),
-        F.count_distinct("capture_id").alias("times_seen"),
-    ).select("post_id", *[F.col("_l")[c].alias(c) for c in payload], "first_captured_at", "times_seen")
-
-
-def merge_post_state(current: DataFrame, update: DataFrame) -> DataFrame:
-    """Upsert a post-state batch into the current post state.
-
-    Captures are disjoint between batches (a capture belongs to one day), so
-    times_seen adds up; the newer appearance wins whatever the arrival order,
-    so merging batches in any order gives the same table."""
-    order = F.struct(F.col("last_captured_at"), F.col("_cid"), -F.col("_rank"))
-    payload = ["community", "title", "url", "author_name", "score", "num_comments",
-               "upvote_ratio", "last_snapshot", "last_captured_at"]
-    both = current.unionByName(update)
-    return both.groupBy("post_id").agg(
-        F.max_by(F.struct(*payload), order).alias("_l"),
-        F.max(order).alias("_o"),
+LATEST_VALUES = ["community", "title", "url", "author_name", "score", "num_comments", "upvote_ratio",
+                 "last_snapshot", "last_captured_at"]
+
+
+def post_states(captures: DataFrame) -> DataFrame:
+    """What ``captures`` tell about each post: its latest values, the appearance
+    they come from, the first capture time and the captures that show it."""
+    return joined_states(captures.select(
+        "post_id", F.struct("community", "title", "url", F.col("author.name").alias("author_name"), "score", "num_comments",
+                            "upvote_ratio", F.col("snapshot_date").alias("last_snapshot"),
+                            F.col("captured_at").alias("last_captured_at")).alias("latest"),
+        C.appearance_order().cast("struct<at:timestamp_ntz,capture:bigint,place:int>").alias("seen"),
+        F.col("captured_at").alias("first_captured_at"), F.array("capture_id").alias("captures")))
+
+
+def joined_states(states: DataFrame) -> DataFrame:
+    """Several states of the same posts as one.  The latest appearance wins
+    and captures count once, so neither the order of merging nor a repetition matters."""
+    return states.groupBy("post_id").agg(
+        F.max_by("latest", "seen").alias("latest"), F.max("seen").alias("seen"),
         F.min("first_captured_at").alias("first_captured_at"),
-        F.sum("times_seen").alias("times_seen"),
-    ).select("post_id", *[F.col("_l")[c].alias(c) for c in payload],
-             "first_captured_at", "times_seen", F.col("_o._cid").alias("_cid"),
-             (-F.col("_o")["col3"]).alias("_rank"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("captures")))).alias("captures"))
+
+
+def merge_captures(spark: SparkSession, root: str, captures: DataFrame) -> DataFrame:
+    """Upsert arriving captures into the post table stored at ``root`` and
+    return it.  Only the hash buckets of posts in ``captures`` are rewritten."""
+    states = commits.upsert(spark, root, post_states(captures), "post_id", joined_states)
+    return states.select("post_id", *[F.col("latest")[c].alias(c) for c in LATEST_VALUES], "first_captured_at",
+                         F.size("captures").cast("bigint").alias("times_seen"))
 
 
 def post_latest_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per post with its values from the most recent capture,
-    written as a table keyed by post_id and registered in the catalog."""
-    state = post_state(tables.captures(spark, base_dir))
-    out = f"{work_dir(spark, 'post_latest_state')}/posts"
-    state.repartition("post_id").write.mode("overwrite").parquet(out)
-    return catalog.register_table(spark, "post_latest_state", out)
+    """One row per post with its values from the most recent capture, merged
+    into a table that later captures update in place."""
+    return merge_captures(spark, f"{work_dir(spark, 'post_latest_state')}/posts", tables.captures(spark, base_dir))
 
 
 POST_LATEST_STATE_SQL = f"""

@@ -1,12 +1,10 @@
 """Publish a result as a fixed number of Parquet files with stable names.
 
-Steps: write to a staging folder next to the target, rename the part files
-to ``<name>`` (one file) or ``<name>-00000`` .. (several), check every rename,
-the file count and the row count, then swap the staging folder in place of
-the target.
-Readers see either the previous publication or the new one; a failure
-before the swap leaves the previous publication complete.
-"""
+Steps: write to a new folder, rename the part files to ``<name>`` (one file)
+or ``<name>-00000`` .. (several), check every rename, the file count and the
+row count, then commit: one small record names the new folder as the
+publication.  Until then readers find the previous publication complete,
+whatever step a run stops at, and readers that began with it can finish."""
 
 from __future__ import annotations
 
@@ -16,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.session import FileSystem
+from postlake.sources import commits
 
 
 def file_names(name: str, num_files: int) -> list[str]:
@@ -29,18 +28,14 @@ def publish(df: DataFrame, path: str, name: str, num_files: int = 1) -> list[str
 
     ``repartition`` (not ``coalesce``) keeps the upstream work parallel; only
     the final write runs in ``num_files`` tasks.  Empty partitions get an
-    empty file each, so the count is exact.  If an earlier run ended between its two renames,
-    its previous publication is put back first.  Returns the file paths."""
+    empty file each, so the count is exact.  Returns the file paths, which
+    share one folder (see :func:`published`)."""
     spark: SparkSession = df.sparkSession
     path = path.rstrip("/")
     token = uuid.uuid4().hex[:12]
-    staging = f"{path}._staging-{token}"
+    staging = f"{path}/data-{token}"
     fs = FileSystem(spark, path)
-    if not fs.exists(path):
-        left = [d for d in fs.list_dirs(path.rpartition("/")[0])
-                if d.rsplit("/", 1)[-1].startswith(f"{path.rsplit('/', 1)[-1]}._previous-")]
-        if left:
-            fs.rename(left[-1], path)
+    number, _ = commits.latest_record(spark, path)
     seen = Observation(f"publish_{token}")
     try:
         df.repartition(num_files).observe(seen, F.count(F.lit(1)).alias("rows")) \
@@ -64,20 +59,17 @@ def publish(df: DataFrame, path: str, name: str, num_files: int = 1) -> list[str
         stored, expected = spark.read.parquet(staging).count(), seen.get.get("rows", 0)
         if stored != expected:
             raise RuntimeError(f"staging holds {stored} rows, expected {expected}")
+        commits.commit(spark, path, number + 1, {"all": f"data-{token}"})
     except Exception:
         if fs.exists(staging):
             fs.delete_own(staging)
         raise
-    previous = f"{path}._previous-{token}"
-    had_previous = fs.exists(path)
-    if had_previous:
-        fs.rename(path, previous)
-    try:
-        fs.rename(staging, path)
-    except Exception:
-        if had_previous:
-            fs.rename(previous, path)
-        raise
-    if had_previous:
-        fs.delete_own(previous)
-    return [f"{path}/{n}" for n in file_names(name, num_files)]
+    return [f"{staging}/{n}" for n in names]
+
+
+def published(spark: SparkSession, path: str) -> str:
+    """The folder of the current publication at ``path``."""
+    _, record = commits.latest_record(spark, path.rstrip("/"))
+    if not record:
+        raise FileNotFoundError(f"nothing is published at {path}")
+    return f"{path.rstrip('/')}/{record['all']}"

@@ -12,7 +12,7 @@ from postlake.operators import curate as K
 from postlake.plans.pipelines import NoValidScore, checked_bounds, curate
 from postlake.schemas import RAW_NARROW_ROWS, RAW_WIDE_ROWS, WIDE_TEXT
 from postlake.sources import catalog, csv, raw_zone
-from postlake.sources.publish import publish
+from postlake.sources.publish import publish, published
 from postlake.streaming.common import file_stream, large_state, latest_versions, run_available, upsert_log_writer
 
 LANDINGS = T.StructType([
@@ -88,7 +88,7 @@ def refresh_curated(spark: SparkSession, raw_root: str, community: str, out_path
                 spark.createDataFrame([(day,)], "day string").coalesce(1).write.mode("append").json(skipped)
                 continue
             publish(curate(complete, lo, hi), out_path, name)
-            catalog.register_table(spark, table, out_path)
+            catalog.register_table(spark, table, published(spark, out_path))
             spark.createDataFrame([(day,)], "day string").coalesce(1).write.mode("overwrite").json(control)
             return
 

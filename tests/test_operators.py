@@ -10,7 +10,7 @@ from postlake.operators import curate as K
 from postlake.plans import pipelines as P
 from postlake.session import work_dir
 from postlake.sources import catalog, raw_zone
-from postlake.sources.publish import publish
+from postlake.sources.publish import publish, published
 
 
 def test_drop_incomplete_keeps_blanks_and_is_idempotent(spark):
@@ -66,7 +66,7 @@ def test_no_valid_score_keeps_previous_publication(spark):
                                         spark.createDataFrame([], schema).schema))
     lo, hi = P.checked_bounds(df)
     publish(P.curate(df, lo, hi), f"{ws}/curated", "curated")
-    catalog.register_table(spark, "t_prev", f"{ws}/curated")
+    catalog.register_table(spark, "t_prev", published(spark, f"{ws}/curated"))
     bad = spark.createDataFrame([("x", "abc", "u")], schema)
     with pytest.raises(P.NoValidScore):
         P.checked_bounds(bad)

@@ -4,14 +4,18 @@ catalog registration and the warehouse load.  Inputs are made up here."""
 from __future__ import annotations
 
 import os
+import threading
+from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlake.plans import pipelines, post_analytics
 from postlake.schemas import NARROW_COLUMNS, NARROW_TEXT, WIDE_COLUMNS, WIDE_TEXT
 from postlake.session import FileSystem, work_dir
-from postlake.sources import catalog, csv, raw_zone
-from postlake.sources.publish import publish
+from postlake.sources import catalog, csv, raw_zone, tables
+from postlake.sources.publish import publish, published
 from postlake.sources.warehouse import load_warehouse, read_warehouse
 
 # Titles with the characters that break naive CSV handling (made up for the test).
@@ -53,26 +57,31 @@ def test_relanding_replaces_only_that_day(spark):
     assert sorted(by_day["2024-01-02"]) == ["d", "e"]
 
 
+def published_names(spark, path):
+    folder = published(spark, path)
+    return sorted(os.path.basename(p) for p in FileSystem(spark, folder).list_files(folder) if p.endswith(".parquet"))
+
+
 def test_publish_k_files_replaces_previous(spark):
     path = work_dir(spark, "test_publish") + "/out"
     df = spark.range(100).selectExpr("id", "cast(id as string) as s")
     publish(df, path, "posts", 3)
-    names = sorted(os.path.basename(p) for p in FileSystem(spark, path).list_files(path) if p.endswith(".parquet"))
+    names = published_names(spark, path)
     assert names == ["posts-00000.parquet", "posts-00001.parquet", "posts-00002.parquet"]
-    assert spark.read.parquet(path).count() == 100
+    assert spark.read.parquet(published(spark, path)).count() == 100
     publish(df.limit(10), path, "posts", 1)
-    names = sorted(os.path.basename(p) for p in FileSystem(spark, path).list_files(path) if p.endswith(".parquet"))
+    names = published_names(spark, path)
     assert names == ["posts.parquet"]
-    assert spark.read.parquet(path).count() == 10
+    assert spark.read.parquet(published(spark, path)).count() == 10
 
 
 def test_registered_table_follows_rewrites(spark):
     path = work_dir(spark, "test_register") + "/out"
     publish(spark.range(5).selectExpr("id"), path, "t")
-    t = catalog.register_table(spark, "t_follow", path)
+    t = catalog.register_table(spark, "t_follow", published(spark, path))
     assert t.count() == 5
     publish(spark.range(3).selectExpr("id", "'x' as extra"), path, "t")
-    catalog.register_table(spark, "t_follow", path)
+    catalog.register_table(spark, "t_follow", published(spark, path))
     again = spark.table("t_follow")
     assert again.columns == ["id", "extra"] and again.count() == 3
 
@@ -104,19 +113,81 @@ def test_listings_json_round_trip(spark, sf):
 
 
 def test_fewer_rows_than_files(spark, tmp_path):
-    from postlake.sources.publish import publish
     files = publish(spark.range(2), f"{tmp_path}/few", "x", 5)
     assert len(files) == 5 and spark.read.parquet(*files).count() == 2
 
 
-def test_publication_is_put_back_after_a_stop_between_renames(spark, tmp_path):
-    from postlake.sources.publish import publish
-    publish(spark.range(3), f"{tmp_path}/t", "x")
-    (tmp_path / "t").rename(tmp_path / "t._previous-abc")
-    bad = spark.range(2).selectExpr("raise_error('stop') as id")
-    with pytest.raises(Exception):
-        publish(bad, f"{tmp_path}/t", "x")
-    assert spark.read.parquet(f"{tmp_path}/t").count() == 3
+@pytest.mark.parametrize("step,calls", [("rename", 0), ("rename", 1), ("rename", 2), ("write_text", 0)])
+def test_a_stop_at_any_step_leaves_the_earlier_publication(spark, tmp_path, monkeypatch, step, calls):
+    path = f"{tmp_path}/t"
+    publish(spark.range(3), path, "x")
+    done = getattr(FileSystem, step)
+    left = [calls]
+
+    def stop(self, *args):
+        if not left[0]:
+            raise OSError("stopped")
+        left[0] -= 1
+        done(self, *args)
+
+    with monkeypatch.context() as m:
+        m.setattr(FileSystem, step, stop)
+        with pytest.raises(OSError):
+            publish(spark.range(8), path, "x", 2)
+    assert spark.read.parquet(published(spark, path)).count() == 3 and published_names(spark, path) == ["x.parquet"]
+    publish(spark.range(8), path, "x", 2)
+    assert spark.read.parquet(published(spark, path)).count() == 8
+
+
+def test_readers_never_fail_while_a_table_is_replaced(spark, tmp_path):
+    path, errors, counts, done = f"{tmp_path}/t", [], set(), threading.Event()
+    publish(spark.range(1), path, "x")
+    catalog.register_table(spark, "t_busy", published(spark, path))
+
+    def read():
+        while not done.is_set():
+            try:
+                counts.add(spark.table("t_busy").count())
+            except Exception as e:
+                errors.append(e)
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    for n in range(2, 7):
+        publish(spark.range(n).withColumn(f"c{n // 3}", F.lit(n)).select("id", *[F.lit(1).alias(f"c{k}") for k in range(n // 3 + 1)]), path, "x")
+        catalog.register_table(spark, "t_busy", published(spark, path))
+    done.set()
+    reader.join()
+    assert not errors and counts <= set(range(1, 7))
+    assert spark.table("t_busy").columns == ["id", "c0", "c1", "c2"] and spark.table("t_busy").count() == 6
+
+
+def test_backfill_empties_days_that_are_no_longer_due(spark, sf, tmp_path):
+    root = str(tmp_path)
+    captures, runs = tables.captures(spark, sf), tables.runs(spark, sf)
+    day = captures.agg(F.max("snapshot_date")).first()[0]
+    first = day - timedelta(days=3)
+    pipelines.backfill(captures, runs, root, first, day)
+    before = pipelines.read_landed(spark, root).groupBy("community", "snapshot_date").count().collect()
+    dropped = next(r for r in before if r["snapshot_date"] == day)
+    failed = (F.col("community") == dropped["community"]) & (F.col("snapshot_date") == day)
+    marked = runs.withColumn("status", F.when(failed, "failed").otherwise(F.col("status")))
+    for _ in range(2):  # a repetition changes nothing
+        pipelines.backfill(captures, marked, root, day, day)
+        after = pipelines.read_landed(spark, root).groupBy("community", "snapshot_date").count().collect()
+        assert sorted(map(str, after)) == sorted(str(r) for r in before if r != dropped)
+
+
+def test_post_table_does_not_depend_on_the_order_of_merging(spark, sf, tmp_path):
+    captures = tables.captures(spark, sf)
+    days = [r[0] for r in captures.select("snapshot_date").distinct().sort("snapshot_date").tail(3)]
+    loads = [captures.where(F.col("snapshot_date") == d) for d in days]
+    want = sorted(map(str, post_analytics.merge_captures(
+        spark, f"{tmp_path}/all", captures.where(F.col("snapshot_date").isin(days))).collect()))
+    for k, order in enumerate([(0, 1, 2), (2, 0, 1, 0)]):
+        for i in order:
+            got = post_analytics.merge_captures(spark, f"{tmp_path}/{k}", loads[i])
+        assert sorted(map(str, got.collect())) == want
 
 
 def test_wall_clock_times_do_not_shift(spark):
