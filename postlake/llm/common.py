@@ -23,6 +23,11 @@ def read_parquet(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def plain_names(docs: DataFrame) -> dict[str, str]:
+    """A name for each column that no operator adds, for work on tables with columns of any name."""
+    return {name: f"c{i}" for i, name in enumerate(docs.columns)}
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is kept out of training: a third of all, by a checksum of the id."""
     checksum = F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary"))

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlake.llm.common import WORD, read_parquet
+from postlake.llm.common import WORD, plain_names, read_parquet
+from postlake.session import saved
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
@@ -77,14 +78,15 @@ def mix_sources(docs: DataFrame, source_col: str = "source", size_col: str = "si
 
 def mixed_rows(docs: DataFrame, text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The documents of the mix, with the columns of ``docs``; a row comes as often as the mix takes it."""
-    sized = docs.withColumn("_words", F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)))
-    taken = mix_sources(sized, source_col, "_words").where("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*[f"`{c}`" for c in docs.columns])
+    names = plain_names(docs)
+    sized = docs.toDF(*names.values()).withColumn("words", F.coalesce(F.regexp_count(names[text_col], F.lit(WORD)), F.lit(0)))
+    taken = mix_sources(sized, names[source_col], "words").where("copies > 0")
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*names.values()).toDF(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix weighted by source."""
-    docs = read_parquet(spark, folder, "documents").select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    docs = saved(read_parquet(spark, folder, "documents").select(
+        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     return mix_sources(docs).select("doc_id", "size", "source_size", "target",
                                     (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")

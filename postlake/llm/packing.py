@@ -9,58 +9,43 @@ island between epochs."""
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Iterator
-from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.llm.common import chunks, read_parquet
+from postlake.llm.vocabularies import byte_tokens, vocabulary_folder
 from postlake.session import saved
 
 WINDOW = 2048
-VOCABULARY = "byte_bpe_50k.tiktoken"
-# How the vocabulary's texts are split before pairs are merged.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = np.array([0], "<u4").tobytes()
 # Pieces that are packed together; the last window of a block is the only one that lacks pieces to fill it.
 BLOCK_PIECES = 4096
 ISLANDS, EPOCHS, GENERATIONS, POPULATION = 2, 2, 12, 6
+# Pieces of a window, its largest ones, that loose pieces may replace.
+LARGEST = 8
 
 
-@cache
-def encoding(path: str) -> tiktoken.Encoding:
-    """The tokenizer of a rank file, loaded once in a worker.  Strings that
-    other tools treat as special tokens are ordinary text."""
-    with open(path, "rb") as f:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
-def token_bytes(text: str, path: str) -> bytes:
-    """The ids of a text as little-endian 32-bit numbers."""
-    return encoding(path).encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
-
-
-def tokenized_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
+def tokenized_pieces(docs: DataFrame, vocabularies: str, id_col: str = "doc_id", text_col: str = "text",
                      window: int = WINDOW) -> DataFrame:
     """Pieces of all documents: ``id_col``, ``piece``, ``start``, ``length``,
     ``ids`` (little-endian 32-bit) and ``slot``, a random number.
 
-    A document is its tokens and an end mark, id 0; a null text has the end mark only.  One longer than a
+    A document is its tokens and an end mark, id 0; a null text has the end mark only.  Strings of
+    special tokens give the special id.  Repeated rows are cut one by one; a text is held whole, so memory follows the longest.  One longer than a
     window is cut so that all pieces but the first fill a window."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots = np.random.default_rng(TaskContext.get().partitionId())
+        tokens = byte_tokens(vocabularies)
         for batch in chunks(batches, "text", 1 << 20):
             rows = []
             for i, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
-                ids = token_bytes(text or "", tokenizer) + END
+                ids = tokens.array(text or "", plain=False).tobytes() + END
                 n = len(ids) // 4
                 ends = range((n - 1) % window + 1, n + 1, window)
                 for k, end in enumerate(ends):
@@ -108,6 +93,40 @@ def _fitness(sizes: np.ndarray, bins: list[list[int]], window: int) -> float:
     return -len(bins) + sum((sum(int(sizes[i]) for i in b) / window) ** 2 for b in bins) / (len(bins) + 1)
 
 
+def exchange(sizes: np.ndarray, bins: list[list[int]], loose: list[int], window: int) -> list[int]:
+    """Let one or two loose pieces take the place of one or two smaller ones
+    wherever that fills a window better, until nothing improves.  Returns the pieces that are loose then."""
+    loose = sorted(loose, key=lambda i: sizes[i])
+    better = bool(loose)
+    while better:
+        better = False
+        for b in bins:
+            room = window - int(sizes[b].sum())
+            if not room or not loose:
+                continue
+            own = sizes[loose]
+            gain, out, into = 0, (), ()
+            large = sorted(b, key=lambda i: -sizes[i])[:LARGEST]
+            for leave in [(), *combinations(large, 1), *combinations(large, 2)]:
+                least = int(sizes[list(leave)].sum()) if leave else 0
+                most = least + room
+                one = int(np.searchsorted(own, most, side="right")) - 1
+                if one >= 0 and own[one] - least > gain:
+                    gain, out, into = int(own[one]) - least, leave, (one,)
+                # The largest partner of every loose piece that still fits beside it.
+                partner = np.searchsorted(own, most - own, side="right") - 1
+                partner = np.minimum(partner, np.arange(len(own)) - 1)
+                total = np.where(partner >= 0, own + own[partner], 0)
+                two = int(total.argmax())
+                if total[two] - least > gain:
+                    gain, out, into = int(total[two]) - least, leave, (int(partner[two]), two)
+            if gain:
+                better = True
+                b[:] = [i for i in b if i not in out] + [loose[k] for k in into]
+                loose = sorted([x for k, x in enumerate(loose) if k not in into] + list(out), key=lambda i: sizes[i])
+    return loose
+
+
 def _child(sizes: np.ndarray, one: list[list[int]], two: list[list[int]], window: int, rng) -> list[list[int]]:
     """Well-filled windows of one parent, those of the other that share no
     piece with them, and best fit for the displaced pieces."""
@@ -121,11 +140,13 @@ def _child(sizes: np.ndarray, one: list[list[int]], two: list[list[int]], window
         if fill(b) > 0.98 * window and used.isdisjoint(b):
             taken.append(list(b))
             used.update(b)
-    return best_fit(sizes, [i for i in range(len(sizes)) if i not in used], taken, window)
+    rest = exchange(sizes, taken, [i for i in range(len(sizes)) if i not in used], window)
+    return best_fit(sizes, rest, taken, window)
 
 
 def evolve(sizes: np.ndarray, seeds: list[list[list[int]]], window: int, rng) -> list[list[int]]:
-    """The best packing after some generations.  It ends early at the least possible number of windows."""
+    """The best packing found.  It ends at the least possible number of windows, or
+    when as many children in a row as GENERATIONS need no fewer windows."""
     least = -(-int(sizes.sum()) // window)
     people = [*seeds, best_fit(sizes, range(len(sizes)), [], window)]
     while len(people) < POPULATION and len(people[-1]) > least:
@@ -133,12 +154,13 @@ def evolve(sizes: np.ndarray, seeds: list[list[list[int]]], window: int, rng) ->
         start = best_fit(sizes, early, [], window)
         people.append(best_fit(sizes, list(set(range(len(sizes))) - set(early)), start, window))
     scored = sorted(((_fitness(sizes, p, window), k, p) for k, p in enumerate(people)), reverse=True)
-    for g in range(GENERATIONS):
-        if len(scored[0][2]) <= least or len(scored) < 2:
-            break
+    born = idle = 0
+    while idle < GENERATIONS and len(scored[0][2]) > least and len(scored) > 1:
         a, b = rng.choice(len(scored), 2, replace=False)
         child = _child(sizes, scored[a][2], scored[b][2], window, rng)
-        scored = sorted([*scored, (_fitness(sizes, child, window), POPULATION + g, child)], reverse=True)[:POPULATION]
+        fitness, born = _fitness(sizes, child, window), born + 1
+        idle = 0 if len(child) < len(scored[0][2]) else idle + 1
+        scored = sorted([*scored, (fitness, POPULATION + born, child)], reverse=True)[:POPULATION]
     return scored[0][2]
 
 
@@ -210,8 +232,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pack_texts(read_parquet(spark, folder, "documents"))
 
 
-def pack_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def pack_texts(docs: DataFrame, vocabularies: str | None = None) -> DataFrame:
     """Pieces of ``docs`` with a checksum of their ids and their places.  The
-    tokenizer is the byte-level one in ``$TOKENIZER_DIR`` unless a file is named."""
-    pieces = tokenized_pieces(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    byte-level vocabulary is read from the folder that TOKENIZER_DIR names unless one is given."""
+    pieces = tokenized_pieces(docs, vocabulary_folder(vocabularies))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).drop("slot")

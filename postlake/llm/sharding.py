@@ -59,11 +59,6 @@ def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.col("id").alias(id_col), "n_bytes", "shard", "shard_bytes", "shard_documents")
 
 
-def write_shards(docs: DataFrame, shards: DataFrame, path: str, id_col: str = "doc_id") -> None:
-    """Write ``docs`` with one folder for each shard."""
-    docs.join(shards.select(id_col, "shard"), id_col).repartition("shard").write.partitionBy("shard").parquet(path)
-
-
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document."""
     return assign_shards(read_parquet(spark, folder, "documents"))

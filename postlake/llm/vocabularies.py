@@ -47,6 +47,14 @@ class ByteTokens:
         except ValueError:
             return self._rules(plain).encode(text, add_special_tokens=False).ids
 
+    def array(self, text: str, plain: bool = True) -> np.ndarray:
+        """The same ids as an array of little-endian 32-bit numbers."""
+        try:
+            ids = self.fast.encode_to_numpy(text, allowed_special=set() if plain else "all", disallowed_special=())
+        except ValueError:
+            ids = self._rules(plain).encode(text, add_special_tokens=False).ids
+        return np.asarray(ids, "<u4")
+
 
 class PieceTokens:
     """Pieces that mark a space before a word, with single bytes for rare characters."""

@@ -14,8 +14,8 @@ from tokenizers import Tokenizer
 
 from postlake.llm import language_id, quality_classifier, toxicity
 from postlake.llm.common import read_parquet
-from postlake.llm.mixing import mix_sources
-from postlake.llm.packing import pack_texts
+from postlake.llm.mixing import mix_sources, mixed_rows
+from postlake.llm.packing import best_fit, evolve, pack_texts
 from postlake.llm.quality_rules import judge_quality
 from postlake.llm.sharding import assign_shards
 from postlake.llm.url_filter import judge_urls
@@ -137,6 +137,39 @@ def test_packed_pieces_restore_all_tokens(spark):
     assert len(places) <= sum(n for own in places.values() for _, n in own) // 2048 + 2
 
 
+def test_packing_takes_special_tokens_and_long_white_space(spark):
+    texts = ["a<|endoftext|>b", " " * 2_000_000, "\n" * 1_000_000 + "end", "one", "one"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    got = defaultdict(dict)
+    for r in pack_texts(docs).collect():
+        got[r.doc_id][r.start] = (r.length, r.ids_crc32)
+    for i, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        assert got[i] == {k: (n, zlib.crc32(ids[k:k + n].tobytes())) for k, (n, _) in got[i].items()}
+        assert sum(n for n, _ in got[i].values()) == len(ids)
+    assert 50256 in tokenizer.encode(texts[0], add_special_tokens=False).ids
+
+
+def test_evolution_needs_fewer_windows_than_best_fit():
+    # Made-up pieces of which every three fill a window exactly.
+    rng = np.random.default_rng(0)
+    one, two = rng.integers(500, 801, 400), rng.integers(500, 701, 400)
+    sizes = np.sort(np.concatenate([one, two, 2048 - one - two]))[::-1].copy()
+    plain = best_fit(sizes, list(range(1200)), [], 2048)
+    packed = evolve(sizes, [], 2048, np.random.default_rng(1))
+    assert sorted(i for b in packed for i in b) == list(range(1200)) and all(sizes[b].sum() <= 2048 for b in packed)
+    assert len(packed) <= 420 < 435 < len(plain)
+
+
+def test_selection_keeps_columns_of_any_name(spark):
+    names = ["doc_id", "text", "source", "target", "_size", "_words", "_copy", "copies", "quality_score", "_band", "words", "c0"]
+    rows = [tuple([i, f"word {i} " * 20, "a"] + [f"{n}{i}" for n in names[3:]]) for i in range(30)]
+    docs = spark.createDataFrame(rows, ", ".join(f"`{n}` {'long' if n == 'doc_id' else 'string'}" for n in names))
+    for kept in (quality_classifier.good_rows(docs, None), mixed_rows(docs)):
+        assert kept.schema.names == names and sorted(map(tuple, kept.collect())) == rows
+
+
 def test_languages_of_held_out_texts(spark, sf):
     docs = read_parquet(spark, sf, "documents")
     found = {r.doc_id: r for r in language_id.document_languages(spark, sf).collect()}
