@@ -16,8 +16,7 @@ from postlake.session import saved
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality ranking, learned from the labelled ones, does not reject."""
     model = quality_classifier.fit(docs, read_parquet(spark, folder, "labels"))
-    return quality_classifier.score_quality(docs, model).where("quality_score >= 0.5").select(
-        *[f"`{c}`" for c in docs.columns])
+    return quality_classifier.good_rows(docs, model)
 
 
 def different_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

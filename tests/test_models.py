@@ -125,3 +125,13 @@ def test_topic_model_assigns_every_post(spark):
     assert len({topics[f"a{i}"] for i in range(30)}) == 1
     assert {topics["a0"]} != {topics["b0"]}
     assert top.count() == 2
+
+
+def test_every_unflaired_post_has_a_suggestion(spark, sf):
+    from postlake.operators.captures import latest_appearance
+    from postlake.plans.title_models import flair_classifier
+    from postlake.sources.tables import captures
+    flair = F.trim("link_flair_text")
+    unflaired = latest_appearance(captures(spark, sf), ["link_flair_text"]).where(flair.isNull() | (flair == ""))
+    got = flair_classifier(spark, sf)
+    assert got.count() == unflaired.count() and got.where("suggested_flair IS NULL OR confidence IS NULL").count() == 0
