@@ -57,17 +57,19 @@ def upsert(spark: SparkSession, root: str, update: DataFrame, key: str,
     """Merge ``update`` into the table at ``root``, stored in hash buckets of ``key``.
 
     Only buckets that ``update`` touches are read and written anew.
-    ``combine`` makes the new rows of a set of keys from old and new ones together, in the same columns.
+    ``combine`` makes the new rows of a set of keys from old and new ones together, in the same
+    columns; ``update`` has gone through it already, so a new table takes it as it is.
     The number of buckets stays what it was when the table began.  Returns the whole table."""
     number, record = latest_record(spark, root)
     buckets = int(record.get("buckets", buckets))
     of_key = F.pmod(F.xxhash64(key), F.lit(buckets))
-    touched = [str(r[0]) for r in update.select(of_key).distinct().collect()]  # at most one row for each bucket
-    if touched:
-        old = read_table(spark, root, update.schema, touched)
-        folder = f"data-{uuid.uuid4().hex[:12]}"
-        merged = combine(old.unionByName(update)).withColumn("bucket", of_key)
-        merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{root}/{folder}")
-        parts = {b: f"{folder}/bucket={b}" for b in touched}
+    if record:
+        touched = [str(r[0]) for r in update.select(of_key).distinct().collect()]  # at most one row for each bucket
+        update = combine(read_table(spark, root, update.schema, touched).unionByName(update))
+    folder = f"data-{uuid.uuid4().hex[:12]}"
+    update.withColumn("bucket", of_key).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{root}/{folder}")
+    written = [d.rsplit("=", 1)[-1] for d in FileSystem(spark, root).list_dirs(f"{root}/{folder}")]
+    if written:
+        parts = {b: f"{folder}/bucket={b}" for b in written}
         commit(spark, root, number + 1, {**record, **parts, "buckets": str(buckets)})
     return read_table(spark, root, update.schema, [str(b) for b in range(buckets)])
