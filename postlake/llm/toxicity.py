@@ -42,7 +42,12 @@ SHORT = 3
 DISGUISED = re.compile(rf"[{re.escape(''.join(READINGS))}]|(.)\1")
 _CODES = np.zeros(256, np.int32)
 _CODES[65:91] = _CODES[97:123] = np.arange(1, 27)
-_FIRST_READING = str.maketrans({ch: letters[0] for ch, letters in READINGS.items()})
+# Where a character of a token has more than one reading: no letter, or a repeated one.
+_OPEN = re.compile(r"[^a-z]|(?<=([a-z]))\1")
+_SYMBOL = re.compile(f"[{re.escape(''.join(READINGS))}]")
+_DOUBLED = re.compile(r"(.)(?=\1)")
+_FIRST_READINGS = _CODES.copy()
+_FIRST_READINGS[[ord(ch) for ch in READINGS]] = [ord(letters[0]) - 96 for letters in READINGS.values()]
 
 
 def letter_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -79,7 +84,20 @@ def restore(tokens: str, model: np.ndarray) -> str:
     between them.  Every space may end a word or lie within one."""
     table = memoryview(model)
     paths: dict[int, tuple] = {0: (0.0, None)}  # by the last letters: score and linked characters
-    for at, ch in enumerate(tokens):
+    at = -1
+    while (at := at + 1) < len(tokens):
+        if len(paths) == 1:  # nothing to choose until the next character with several readings
+            found = _OPEN.search(tokens, at)
+            end = found.start() if found else len(tokens)
+            if end > at:
+                (state, (score, text)), = paths.items()
+                for ch in tokens[max(at, end - ORDER + 1):end]:
+                    state = (state * 27 + ord(ch) - 96) % STATES
+                paths = {state: (score, (text, tokens[at:end]))}
+                if not found:
+                    break
+                at = end
+        ch = tokens[at]
         after: dict[int, tuple] = {}
         if "a" <= ch <= "z" and (not at or ch != tokens[at - 1]):  # only one reading
             code = ord(ch) - 96
@@ -126,42 +144,48 @@ class Marks(dict):
     """The marks of words, or of runs of tokens with spaces between, looked up as written in lower case."""
 
     def __init__(self, model: np.ndarray, chosen: dict[int, int] | None = None):
-        self.model, self.chosen, self.ends = model, chosen, {}
+        self.model, self.chosen = model, chosen
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         bare = word.strip(string.punctuation)
         forms = {bare} if " " not in word and not bare.isdigit() else set()
-        if not bare.isalpha() or DISGUISED.search(word):
+        if (not bare.isalpha() or DISGUISED.search(word)) and not self._harmless(word, bare):
             forms.update(restore(word, self.model).split())
-        found = tuple({zlib.crc32(x.encode()) % BUCKETS for form in forms if form for x in (
-            form[:4] + "*", form[:5] + "*", form[:6] + "*", form)})
-        if self.chosen is not None:
-            found = tuple(self.chosen[x] for x in found if x in self.chosen)
+        found = tuple(self._marks(forms))
         if len(self) >= REMEMBERED:
             self.clear()
         self[word] = found
         return found
 
-    def _ends(self, word: str) -> tuple[int, int, bool]:
-        """The last and first letters of a word as numbers, and whether it is short."""
-        codes = [ord(x) - 96 for x in word.translate(_FIRST_READING) if "a" <= x <= "z"]
-        last = first = 0
-        for code in codes[1 - ORDER:]:
-            last = last * 27 + code
-        for code in (codes + [0] * ORDER)[:ORDER - 1]:
-            first = first * 27 + code
-        if len(self.ends) >= REMEMBERED:
-            self.ends.clear()
-        self.ends[word] = found = (last, first, len(word) <= SHORT)
-        return found
+    def _marks(self, forms: set[str]) -> set[int]:
+        found = {zlib.crc32(x.encode()) % BUCKETS for form in forms if form for x in (
+            form[:4] + "*", form[:5] + "*", form[:6] + "*", form)}
+        return found if self.chosen is None else {self.chosen[x] for x in found if x in self.chosen}
+
+    def _harmless(self, word: str, bare: str) -> bool:
+        """Whether a word whose only disguise is one doubled letter has no mark with or without it,
+        so that it need not be restored."""
+        if self.chosen is None or not bare.isalpha() or _SYMBOL.search(word):
+            return False
+        doubled = [m.end() for m in _DOUBLED.finditer(bare)]
+        return len(doubled) == 1 and not self._marks({bare, bare[:doubled[0]] + bare[doubled[0] + 1:]})
 
     def runs(self, words: list[str]) -> set[str]:
         """Runs of tokens whose gaps may lie within words."""
         if len(words) < 2:
             return set()
-        ends = self.ends
-        last, first, short = np.array([ends.get(w) or self._ends(w) for w in words]).T
-        last, first = last[:-1], first[1:]
+        data = np.frombuffer(f" {' '.join(words)} ".encode(), np.uint8)
+        gaps, codes = np.flatnonzero(data == 32), _FIRST_READINGS[data]
+        size = np.diff(np.cumsum(data & 0xC0 != 0x80)[gaps]) - 1
+        read = np.cumsum(codes > 0)[gaps]  # letters before each gap
+        letters = np.concatenate([np.zeros(ORDER, codes.dtype), codes[codes > 0], np.zeros(ORDER, codes.dtype)])
+        start, at, end = read[:-2], read[1:-1], read[2:]
+        last = first = np.zeros(len(at), np.int64)
+        for k in range(ORDER - 1):
+            back = at - ORDER + 1 + k
+            last = last * 27 + letters[back + ORDER] * (back >= start)
+            first = first * 27 + letters[at + k + ORDER] * (at + k < end)
+        short = size <= SHORT
         apart = last * 27
         gain, together, apart = -self.model[apart] - JOINED, last, apart % STATES
         for k in range(ORDER - 2, -1, -1):
@@ -169,7 +193,7 @@ class Marks(dict):
             together, apart = together * 27 + code, apart * 27 + code
             gain += self.model[together] - self.model[apart]
             together, apart = together % STATES, apart % STATES
-        doubtful = (short[:-1] & short[1:] == 1) | (gain > 0)
+        doubtful = short[:-1] & short[1:] | (gain > 0)
         edges = np.flatnonzero(np.diff(doubtful, prepend=False, append=False))
         return {" ".join(words[a:b + 1]) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())}
 
