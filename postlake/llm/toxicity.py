@@ -38,6 +38,8 @@ ORDER, PRIOR = 4, 5
 STATES = 27 ** (ORDER - 1)
 # Between tokens of at most so many characters any gap may lie within a word; elsewhere the letters around it must suggest that.
 SHORT = 3
+# Tokens with at most so many gaps and doubled letters are first tried in all ways, which is quicker than restoring them.
+WAYS = 3
 # Tokens that may be written otherwise than the word: a symbol that stands for a letter, or a doubled letter.
 DISGUISED = re.compile(rf"[{re.escape(''.join(READINGS))}]|(.)\1")
 _CODES = np.zeros(256, np.int32)
@@ -46,6 +48,7 @@ _CODES[65:91] = _CODES[97:123] = np.arange(1, 27)
 _OPEN = re.compile(r"[^a-z]|(?<=([a-z]))\1")
 _SYMBOL = re.compile(f"[{re.escape(''.join(READINGS))}]")
 _DOUBLED = re.compile(r"(.)(?=\1)")
+_SEPARATORS = dict.fromkeys(map(ord, set(string.punctuation) - set(READINGS)))
 _FIRST_READINGS = _CODES.copy()
 _FIRST_READINGS[[ord(ch) for ch in READINGS]] = [ord(letters[0]) - 96 for letters in READINGS.values()]
 
@@ -149,7 +152,7 @@ class Marks(dict):
     def __missing__(self, word: str) -> tuple[int, ...]:
         bare = word.strip(string.punctuation)
         forms = {bare} if " " not in word and not bare.isdigit() else set()
-        if (not bare.isalpha() or DISGUISED.search(word)) and not self._harmless(word, bare):
+        if (not bare.isalpha() or DISGUISED.search(word)) and not self._harmless(word):
             forms.update(restore(word, self.model).split())
         found = tuple(self._marks(forms))
         if len(self) >= REMEMBERED:
@@ -162,13 +165,20 @@ class Marks(dict):
             form[:4] + "*", form[:5] + "*", form[:6] + "*", form)}
         return found if self.chosen is None else {self.chosen[x] for x in found if x in self.chosen}
 
-    def _harmless(self, word: str, bare: str) -> bool:
-        """Whether a word whose only disguise is one doubled letter has no mark with or without it,
-        so that it need not be restored."""
-        if self.chosen is None or not bare.isalpha() or _SYMBOL.search(word):
+    def _harmless(self, word: str) -> bool:
+        """Whether no way to read tokens without symbols has a mark, so that they need not be restored.
+        Tokens with many gaps and doubled letters have too many ways to try."""
+        if self.chosen is None or _SYMBOL.search(word):
             return False
-        doubled = [m.end() for m in _DOUBLED.finditer(bare)]
-        return len(doubled) == 1 and not self._marks({bare, bare[:doubled[0]] + bare[doubled[0] + 1:]})
+        letters = word.translate(_SEPARATORS)
+        doubled = [m.end() for m in _DOUBLED.finditer(letters)]
+        if len(doubled) + letters.count(" ") > WAYS or not letters.replace(" ", "").isalpha():
+            return False
+        ways = [letters]
+        for at in reversed(doubled):
+            ways += [way[:at] + way[at + 1:] for way in ways]
+        parts = [way.split(" ") for way in ways]
+        return not self._marks({"".join(own[i:j]) for own in parts for i in range(len(own)) for j in range(i + 1, len(own) + 1)})
 
     def runs(self, words: list[str]) -> set[str]:
         """Runs of tokens whose gaps may lie within words."""

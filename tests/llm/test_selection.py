@@ -208,3 +208,14 @@ def test_disguises_at_edges_and_gaps_are_restored(spark):
         assert set(known[word]) <= known.of_text(disguised), disguised
     assert toxicity.restore("$tupid" * 50, model) == "stupid" * 50
     assert toxicity.restore("you at a time", model) == "you at a time"
+
+
+def test_chosen_marks_are_found_in_every_token(spark):
+    # Made up at random from letters, symbols and spaces.
+    draw = np.random.default_rng(5)
+    texts = [None, "", "a,a b", "it's , ok"] + ["".join(draw.choice(list("aabbcdel o1!$ .,é-"), 40)) for _ in range(400)]
+    model = toxicity.letter_model(spark.createDataFrame([(1, "able bodied cello decals " * 50, None, None)], DOCS))
+    every = [toxicity.Marks(model).of_text(x) for x in texts]
+    chosen = {mark: k for k, mark in enumerate(sorted(set().union(*every))[::9])}
+    known = toxicity.Marks(model, chosen)
+    assert [known.of_text(x) for x in texts] == [{chosen[m] for m in own if m in chosen} for own in every]
