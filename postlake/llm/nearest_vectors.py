@@ -51,12 +51,14 @@ def _matrix(col: pa.Array) -> np.ndarray:
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The k largest scores of every row, with their ids; at the border ties go to smaller ids."""
     if scores.shape[1] > k:
-        ids, order = ids, np.argsort(ids, kind="stable")
-        scores, ids = scores[:, order], ids[order]
-        limit = -np.partition(-scores, k - 1, axis=1)[:, k - 1:k]
-        # Scores at the limit count from the left until the row is full.
-        above, level = scores > limit, scores == limit
-        keep = above | level & (np.cumsum(level, axis=1) <= k - above.sum(axis=1, keepdims=True))
+        limit = np.partition(scores, -k, axis=1)[:, -k, None]
+        keep = scores >= limit
+        if keep.sum() > k * len(scores):
+            order = np.argsort(ids, kind="stable")
+            scores, ids = scores[:, order], ids[order]
+            # Scores at the limit count from the left until the row is full.
+            above, level = scores > limit, scores == limit
+            keep = above | level & (np.cumsum(level, axis=1) <= k - above.sum(axis=1, keepdims=True))
         rows, cols = np.nonzero(keep)
         return scores[rows, cols].reshape(-1, k), ids[cols].reshape(-1, k)
     return scores, np.broadcast_to(ids, scores.shape)
@@ -247,14 +249,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, id_col: st
         if held:
             yield from _batches(_merged(held, k + 1))
 
-    met = visits.join(filed, "bucket").mapInArrow(compare, "query long, id long, score double")
+    # A query is repeated for every bucket it visits, which Spark's size estimate does not know: never broadcast these.
+    met = visits.hint("merge").join(filed.hint("merge"), "bucket").mapInArrow(compare, "query long, id long, score double")
     # The same neighbour can come from several tables.
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     best = met.repartition("query").groupBy("query", "id").agg(F.max("score").alias("score")).withColumn(
         "n", F.row_number().over(order)).where(F.col("n") <= k + 1)
     every = best.join(points.select("id", "ids"), "id").select("query", "score", F.explode("ids").alias("id"))
     lists = every.groupBy("query").agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("far"), "id"))).alias("near"))
-    own = asked.join(wanted.withColumnRenamed("id", "query"), "vector").select(F.col("id").alias("query_id"), "query")
+    own = asked.hint("merge").join(wanted.withColumnRenamed("id", "query").hint("merge"), "vector").select(F.col("id").alias("query_id"), "query")
     ranked = own.join(lists, "query").select(
         "query_id", F.posexplode(F.slice(F.filter("near", lambda x: x["id"] != F.col("query_id")), 1, k)))
     return ranked.select("query_id", (F.col("pos") + 1).alias("rank"), F.col("col.id").alias(id_col),

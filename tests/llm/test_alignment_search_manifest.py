@@ -117,6 +117,13 @@ def test_search_in_small_tables(spark):
     assert nearest_vectors.nearest(alone, alone).count() == 0
 
 
+def test_search_broadcasts_no_vectors(spark):
+    rng = np.random.default_rng(5)
+    table = spark.createDataFrame([(i, rng.normal(size=8).tolist()) for i in range(200)], "vec_id long, embedding array<double>")
+    plan = nearest_vectors.nearest(table, table.where("vec_id % 20 = 0"), 5)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [bucket" in plan
+
+
 def test_visits_come_in_the_order_of_their_chance():
     tables = nearest_vectors.Tables(8, 1.0, 4096 * 64)
     place = np.full(tables.depth, 5.4)
