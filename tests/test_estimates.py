@@ -7,6 +7,9 @@ import os
 from collections import defaultdict
 
 from postlake.plans import community_analytics as CA
+from postlake.plans import post_analytics as PA
+from postlake.schemas import LISTING_CAPTURES
+from postlake.session import work_dir
 from tests.oracle import duck
 
 
@@ -88,3 +91,14 @@ def test_stratified_sample_is_uniform(spark):
     chi2 = sum((o - expected) ** 2 / expected for o in observed)
     # 299 degrees of freedom: mean 299, standard deviation about 24.5.
     assert chi2 < 299 + 5 * 24.5
+
+
+def test_listing_of_equal_scores_has_no_rank_correlation(spark):
+    """Made-up listings: equal scores, falling scores, and one that is too short."""
+    rows = [{"capture_id": c, "listing_rank": i, "community": "c", "snapshot_date": dt.date(2024, 1, 1), "score": score}
+            for c, scores in enumerate([(5, 5, 5), (9, 4, 1), (1, 2)]) for i, score in enumerate(scores, 1)]
+    base = work_dir(spark, "rank_correlation")
+    spark.createDataFrame([tuple(r.get(f.name) for f in LISTING_CAPTURES) for r in rows], LISTING_CAPTURES).write.parquet(
+        f"{base}/listing_captures.parquet")
+    got = {r["capture_id"]: r["rho"] for r in PA.rank_score_correlation(spark, base).collect()}
+    assert got.keys() == {0, 1} and got[0] is None and abs(got[1] + 1) < 1e-12
