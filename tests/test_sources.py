@@ -206,3 +206,10 @@ def test_community_names_with_special_characters(spark, tmp_path):
     df = spark.sql("SELECT 'a:b' AS community, '2024-01-01' AS snapshot_date, 'x' AS title")
     raw_zone.land(df, str(tmp_path))
     assert spark.read.option("header", True).csv(raw_zone.partition_path(str(tmp_path), "a:b", "2024-01-01")).count() == 1
+
+
+def test_history_table_has_a_folder_for_each_day(spark, sf):
+    from postlake.plans import raw_reports as RR
+    table = RR.posts_history_table(spark, sf, "posts_history_days")
+    days = spark.table(table).select("snapshot_date").distinct().count()
+    assert spark.sql(f"SHOW PARTITIONS {table}").count() == days
