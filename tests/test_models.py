@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from postlake.operators.graph import connected_components, pagerank
 from postlake.plans import title_models as M
-from postlake.plans.text_similarity import near_duplicate_pairs
+from postlake.plans.text_similarity import near_duplicate_pairs, set_digest
 
 
 def _brute_pagerank(nodes, edges, d=0.85):
@@ -68,6 +68,12 @@ def test_connected_components(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d", "f": "d", "g": "g"}
 
 
+def test_token_sets_have_short_ids(spark):
+    sets = spark.createDataFrame([("a", ["b", "c"]), ("a", ["bc"]), ("b", ["b", "c"]), ("a", ["b", "c"])], "community string, toks array<string>")
+    ids = [bytes(r[0]) for r in sets.select(set_digest("community", "toks")).collect()]
+    assert {len(i) for i in ids} == {16} and len(set(ids)) == 3
+
+
 def test_near_duplicates_match_brute_force(spark):
     # Made-up titles: reposts with one word changed, and unrelated ones.
     base = "the quick brown fox jumps over the lazy dog today"
