@@ -10,8 +10,10 @@ iteration (the change) reaches the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlake.session import saved
@@ -91,34 +93,64 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     ``nodes`` has ``id``; ``edges`` has src, dst and a positive ``weight``,
     one row per unordered pair.  A node passes its rank to neighbours in
     proportion to edge weight; nodes without edges spread theirs evenly
-    over all nodes.  Iterates to the fixed point (scores sum to 1).  Each
+    over all nodes.  Iterates to the fixed point (scores sum to 1)."""
+    both = _undirected(edges.select("src", "dst", "weight")).persist()
+
+    def received(given: DataFrame) -> DataFrame:
+        return both.join(given.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
+            F.sum(F.col("weight") * F.col("part")).alias("_in"))
+
+    ranks = _fixed_point(nodes, both.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("_w")), received,
+                         damping, tol, max_iter)
+    both.unpersist()
+    return ranks
+
+
+def pagerank_of_members(nodes: DataFrame, members: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+                        max_iter: int = 200) -> DataFrame:
+    """:func:`pagerank` of the graph whose edge weights count the groups that two nodes share.
+
+    ``members`` has distinct rows of ``group`` and ``id``.  The edges are never
+    made, since their number grows with the square of a group's size: what a node
+    receives through a group is the sum of what all its members give, less its own part."""
+    group = Window.partitionBy("group")
+    sized = members.select("group", "id", (F.count("*").over(group) - 1).alias("others")).where("others > 0")
+    sized = saved(sized, "group-members").repartition("group").sortWithinPartitions("group").persist()
+
+    def received(given: DataFrame) -> DataFrame:
+        return sized.join(given, "id").select("id", (F.sum("part").over(group) - F.col("part")).alias("_in")).groupBy(
+            "id").agg(F.sum("_in").alias("_in"))
+
+    ranks = _fixed_point(nodes, sized.groupBy("id").agg(F.sum("others").alias("_w")), received, damping, tol, max_iter)
+    sized.unpersist()
+    return ranks
+
+
+def _fixed_point(nodes: DataFrame, weights: DataFrame, received: Callable[[DataFrame], DataFrame], damping: float,
+                 tol: float, max_iter: int) -> DataFrame:
+    """Ranks that no longer change.  ``weights`` has the total edge weight ``_w`` of
+    each node with edges; ``received`` turns the rank that each node gives for a unit
+    of weight (``part``) into what each node gets (``_in``).  Each
     iteration runs one job, which also returns the change and the rank
     held by nodes without edges for the next iteration."""
     n = nodes.count()
-    both = _undirected(edges.select("src", "dst", "weight"))
-    out_w = both.groupBy("src").agg(F.sum("weight").alias("_w"))
-    share = both.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p")).persist()
-    flagged = nodes.select("id").join(out_w.select(F.col("src").alias("id"), F.lit(False).alias("_has")),
-                                      "id", "left")
-    flagged = flagged.select("id", F.col("_has").isNull().alias("dangling")).persist()
-    ranks = flagged.select("id", "dangling", F.lit(1.0 / n).alias("rank")).persist()
-    lost = flagged.where("dangling").count() / n
+    flagged = nodes.select("id").join(weights, "id", "left").persist()
+    ranks = flagged.select("id", "_w", F.lit(1.0 / n).alias("rank")).persist()
+    lost = flagged.where("_w IS NULL").count() / n
     for i in range(max_iter):
-        flow = share.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy(
-            F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
+        flow = received(ranks.where("_w IS NOT NULL").select("id", (F.col("rank") / F.col("_w")).alias("part")))
         base = (1.0 - damping) / n + damping * lost / n
         new = flagged.join(flow, "id", "left").select(
-            "id", "dangling", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"))
+            "id", "_w", (F.lit(base) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank"))
         new = new.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else new.persist()
         stats = new.join(ranks.select("id", F.col("rank").alias("_old")), "id").agg(
             F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
-            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("lost")).first()
+            F.sum(F.when(F.col("_w").isNull(), F.col("rank")).otherwise(0.0)).alias("lost")).first()
         ranks.unpersist()
         ranks, lost = new, stats["lost"]
         if stats["delta"] < tol:
             break
     else:
         raise RuntimeError(f"ranks still change by {stats['delta']:.3g} after {max_iter} iterations")
-    share.unpersist()
     flagged.unpersist()
     return ranks.select("id", "rank")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.operators import captures as C
-from postlake.operators.graph import connected_components, pagerank
+from postlake.operators.graph import connected_components, pagerank_of_members
 from postlake.sources import tables
 
 
@@ -52,7 +52,8 @@ def community_author_components(spark: SparkSession, base_dir: str, min_authors:
 def community_author_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """PageRank of communities over the shared-author graph."""
     cap = tables.captures(spark, base_dir)
-    ranks = pagerank(_nodes(cap), shared_author_edges(cap))
+    members = author_communities(cap).select(F.col("author").alias("group"), F.col("community").alias("id"))
+    ranks = pagerank_of_members(_nodes(cap), members)
     return ranks.select(F.col("id").alias("community"), "rank")
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postlake.operators.graph import connected_components, pagerank
+from postlake.operators.graph import connected_components, pagerank, pagerank_of_members
 from postlake.plans import title_models as M
 from postlake.plans.text_similarity import near_duplicate_pairs, set_digest
 
@@ -42,6 +42,26 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[k] - want[k]) < 1e-9
 
 
+def _memberships(seed):
+    """Made-up groups of nodes 0 to 29, where node 29 shares none, and the number of groups each pair shares."""
+    rng = np.random.default_rng(seed)
+    groups = [sorted({int(x) for x in rng.integers(0, 29, rng.integers(1, 5))}) for _ in range(60)] + [[29]]
+    shared = {}
+    for own in groups:
+        for a in own:
+            for b in own:
+                if a < b:
+                    shared[a, b] = shared.get((a, b), 0) + 1
+    return [(g, x) for g, own in enumerate(groups) for x in own], shared
+
+
+def test_ranks_through_groups_match_counted_edges(spark):
+    members, shared = _memberships(1)
+    got = pagerank_of_members(spark.range(30), spark.createDataFrame(members, "group long, id long"))
+    want = _brute_pagerank(list(range(30)), [(a, b, n) for (a, b), n in shared.items()])
+    assert {r.id: r.rank for r in got.collect()} == pytest.approx(want, abs=1e-9)
+
+
 def test_long_chain_is_one_component(spark):
     n = 150
     order = [(i * 67) % n for i in range(n)]  # neighbours in the chain have far-apart ids
