@@ -1,22 +1,21 @@
 """Community graph jobs: communities linked through shared authors.
 
-The edge list is the set of community pairs with their shared-author count,
-so its size is bounded by the number of community pairs, not by the number
-of posts.  The capture log is first reduced to distinct (author, community)
-rows, so however many posts an author has, they contribute at most one row
-per community to the join on author; the pair counts are then combined on
-the map side before the shuffle.  An author active in very many
-communities makes one large join partition, which adaptive execution's
-skew handling splits across tasks.
+The capture log is first reduced to distinct (author, community) rows, so
+however many posts an author has, they contribute at most one row per community.
+The pairs of an author's communities grow with the square of their number and
+are not all made: ranks are passed on through the authors themselves, and
+components count pairs only between communities that a cheaper
+look at the authors' largest communities has not connected yet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlake.operators import captures as C
 from postlake.operators.graph import connected_components, pagerank_of_members
+from postlake.session import saved
 from postlake.sources import tables
 
 
@@ -27,15 +26,37 @@ def author_communities(captures: DataFrame) -> DataFrame:
         F.col("author.name").alias("author"), "community").distinct()
 
 
-def shared_author_edges(captures: DataFrame) -> DataFrame:
-    """Community pairs (src < dst) with the number of authors posting in both."""
-    ac = author_communities(captures)
-    a, b = ac.alias("a"), ac.alias("b")
-    pairs = a.join(b, "author").where(F.col("a.community") < F.col("b.community"))
+def hub_edges(members: DataFrame) -> DataFrame:
+    """Each author's communities paired with the largest of them (src), with the number of such authors.
+
+    That is at most the number of authors posting in both, from one row for each member."""
+    sizes = members.groupBy("community").agg(F.count("*").alias("size"))
+    hub = F.max(F.struct("size", "community")).over(Window.partitionBy("author"))["community"]
+    pairs = members.join(sizes, "community").select(hub.alias("src"), F.col("community").alias("dst"))
+    return pairs.where("src <> dst").groupBy("src", "dst").agg(F.count("*").alias("weight"))
+
+
+def shared_author_edges(members: DataFrame) -> DataFrame:
+    """Community pairs (src < dst) of different ``component`` with the number of authors posting in both."""
+    author = Window.partitionBy("author")
+    split = saved(members.withColumn("_least", F.min("component").over(author)).withColumn(
+        "_most", F.max("component").over(author)).where("_least <> _most").drop("_least", "_most"), "split-authors")
+    a, b = split.alias("a"), split.alias("b")
+    pairs = a.join(b, "author").where("a.community < b.community AND a.component <> b.component")
     return pairs.groupBy(F.col("a.community").alias("src"), F.col("b.community").alias("dst")).agg(
         F.count(F.lit(1)).alias("weight"))
 
 
+def linked_communities(nodes: DataFrame, members: DataFrame, min_authors: int) -> DataFrame:
+    """Components of communities (``id``) that share at least ``min_authors`` authors, from
+    distinct rows of author and community."""
+    enough = F.col("weight") >= min_authors
+    links = saved(hub_edges(members).where(enough).select("src", "dst"), "hub-links")
+    near = connected_components(nodes, links).withColumnRenamed("id", "community")
+    rest = shared_author_edges(members.join(near, "community")).where(enough)
+    return connected_components(nodes, links.union(rest.select("src", "dst")))
+
+
 def _nodes(captures: DataFrame) -> DataFrame:
     return captures.select(F.col("community").alias("id")).distinct()
 
@@ -43,8 +64,8 @@ def _nodes(captures: DataFrame) -> DataFrame:
 def community_author_components(spark: SparkSession, base_dir: str, min_authors: int = 3) -> DataFrame:
     """Connected clusters of communities linked by at least ``min_authors`` shared authors."""
     cap = tables.captures(spark, base_dir)
-    edges = shared_author_edges(cap).where(F.col("weight") >= min_authors)
-    labels = connected_components(_nodes(cap), edges)
+    nodes = saved(_nodes(cap), "communities")
+    labels = linked_communities(nodes, saved(author_communities(cap), "author-communities"), min_authors)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select(F.col("id").alias("community"), "component", "size")
 

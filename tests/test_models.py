@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from postlake.operators.graph import connected_components, pagerank, pagerank_of_members
 from postlake.plans import title_models as M
+from postlake.plans.community_graph import linked_communities
 from postlake.plans.text_similarity import near_duplicate_pairs, set_digest
 
 
@@ -62,6 +63,18 @@ def test_ranks_through_groups_match_counted_edges(spark):
     assert {r.id: r.rank for r in got.collect()} == pytest.approx(want, abs=1e-9)
 
 
+@pytest.mark.parametrize("least", [1, 2, 3])
+def test_links_need_enough_shared_groups(spark, least):
+    members, shared = _memberships(2)
+    want = list(range(30))
+    for _ in want:
+        for (a, b), n in shared.items():
+            if n >= least:
+                want[a] = want[b] = min(want[a], want[b])
+    got = linked_communities(spark.range(30), spark.createDataFrame(members, "author long, community long"), least)
+    assert {r.id: r.component for r in got.collect()} == dict(enumerate(want))
+
+
 def test_long_chain_is_one_component(spark):
     n = 150
     order = [(i * 67) % n for i in range(n)]  # neighbours in the chain have far-apart ids
