@@ -16,6 +16,8 @@ from postlake.sources.pages import scan_pages, unreadable
 
 # Values whose change makes a new version of a post.
 TRACKED = ["community", "title", "url", "author", "link_flair_text", "over_18", "distinguished"]
+# So many names of deleted accounts, some 20 MB, are sent to every task.
+FEW_NAMES = 500_000
 
 
 def listing_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,14 +111,19 @@ def erase_accounts(spark: SparkSession, path: str) -> None:
     The days that hold such a name are replaced whole, so that none of their
     old files remains; other days stay as they are.  The cleaned rows are saved
     in the work folder before any day is replaced, so they are still there
-    if a run stops while it replaces days."""
+    if a run stops while it replaces days.
+
+    The stored files hold one day each.  As long as the names fit into every task, rows
+    stay with their day and the history is not shuffled again."""
     history = spark.read.schema(tables.TABLES["listing_captures"]).parquet(path)
-    erased = history.join(deleted_accounts(history).withColumn("_hit", F.lit(True)),
-                          F.col("author.name") == F.col("name"), "left").drop("name")
+    names = saved(deleted_accounts(history).withColumn("_hit", F.lit(True)), "deleted-accounts")
+    few = names.count() <= FEW_NAMES
+    erased = history.join(F.broadcast(names) if few else names, F.col("author.name") == F.col("name"), "left").drop("name")
     cleaned = saved(erased.withColumn("author", F.when(F.col("_hit").isNull(), F.col("author"))), "erased-history")
-    days = cleaned.where("_hit").select("snapshot_date").distinct()
-    cleaned.join(days, "snapshot_date", "left_semi").drop("_hit").hint("rebalance", "snapshot_date").write.mode(
-        "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(path)
+    days = F.broadcast(cleaned.where("_hit").select("snapshot_date").distinct())
+    replaced = cleaned.join(days, "snapshot_date", "left_semi").drop("_hit")
+    (replaced if few else replaced.hint("rebalance", "snapshot_date")).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(path)
 
 
 def erase_deleted_accounts(spark: SparkSession, base_dir: str) -> DataFrame:

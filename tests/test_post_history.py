@@ -125,6 +125,18 @@ def test_no_file_holds_an_erased_name(spark):
     assert as_set(spark.read.schema(LISTING_CAPTURES).parquet(path).select(*LISTING_CAPTURES.names)) == as_set(captured(spark, want))
 
 
+@pytest.mark.parametrize("few", [0, 10])
+def test_days_stay_whole_for_few_and_many_deleted_accounts(spark, monkeypatch, few):
+    monkeypatch.setattr(H, "FEW_NAMES", few)
+    rows = [post(n, day, 24 * day, author={"name": f"n{n}"}) for day in range(3) for n in range(4)] + [post(1, 9, 90, author=None)]
+    path = f"{work_dir(spark, 'erasure')}/history"
+    H.store_history(captured(spark, rows), path)
+    H.erase_accounts(spark, path)
+    got = spark.read.schema(LISTING_CAPTURES).parquet(path).select(*LISTING_CAPTURES.names)
+    want = [{**r, "author": None if r["author"] == {"name": "n1"} else r["author"]} for r in rows]
+    assert as_set(got) == as_set(captured(spark, want))
+
+
 def test_subtotals_add_up(spark, sf):
     rows = H.engagement_subtotals(spark, sf).collect()
     for column in ("posts", "total_score", "total_comments"):
