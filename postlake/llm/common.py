@@ -106,13 +106,13 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, lower: bool = True) -> tup
     return out, sizes, np.searchsorted(starts, bounds)
 
 
-def labelled_ids(labels: DataFrame, label: str, limit: int, id_col: str = "doc_id") -> DataFrame:
-    """At most ``limit`` labelled ids outside the held-out third, a fixed
+def labelled_ids(labels: DataFrame, label: str, limit: int | None = None, id_col: str = "doc_id") -> DataFrame:
+    """Labelled ids outside the held-out third; with a ``limit`` at most so many, a fixed
     random choice.  Rows without id or label do not count; an id that is
     labelled repeatedly takes its largest label."""
     known = labels.where(F.col(id_col).isNotNull() & F.col(label).isNotNull() & ~held_out(id_col))
-    return known.groupBy(F.col(id_col).alias("_id")).agg(F.max(label).cast("int").alias("_label")).orderBy(
-        F.xxhash64("_id"), "_id").limit(limit)
+    ids = known.groupBy(F.col(id_col).alias("_id")).agg(F.max(label).cast("int").alias("_label"))
+    return ids if limit is None else ids.orderBy(F.xxhash64("_id"), "_id").limit(limit)
 
 
 def with_labels(docs: DataFrame, ids: DataFrame, id_col: str, text: str) -> DataFrame:

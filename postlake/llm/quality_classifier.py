@@ -3,12 +3,14 @@
 A document's score is a weighted sum of features of its whole text.  The
 weights come from preference pairs of a good and a bad document: the
 probability that the good one wins is the logistic function of the score
-difference (Bradley-Terry).  The threshold is the quantile of the training
-scores at the share of bad documents."""
+difference (Bradley-Terry).  Every labelled document outside the held-out third
+takes part: they are dealt into blocks, and within a block each good document is
+compared with each bad one.  Tasks add up the sums of their blocks.  The threshold is
+the quantile of all training scores at the share of bad documents."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlake.llm.common import chunks, held_out, labelled_ids, plain_names, read_parquet, text_bytes, with_labels, word_hashes
+from postlake.llm.common import chunks, held_out, labelled_ids, plain_names, read_parquet, text_bytes, word_hashes
+from postlake.session import saved
 
-# The ranking is learned from at most this many labelled documents and pairs of them.
-LABELLED, PAIRS = 20_000, 40_000
+# Labelled documents that are compared with each other, about.
+BLOCK = 2000
 
 _KINDS = np.zeros(256, np.uint8)
 for _k, _chars in enumerate((b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"|", b"#$%&*<>=+~^@_{}[]\\", b"!?",
@@ -50,44 +53,119 @@ def text_features(text: pa.Array) -> np.ndarray:
 class Ranking:
     """Feature weights and the threshold on the score."""
 
-    def __init__(self, features: np.ndarray, good: np.ndarray):
-        self.centre, self.scale = features.mean(axis=0), features.std(axis=0) + 1e-6
-        x, rng = (features - self.centre) / self.scale, np.random.default_rng(0)
-        high, low = np.flatnonzero(good), np.flatnonzero(~good)
-        self.weights, self.cut, self.unit = np.zeros(x.shape[1]), -1.0, 1.0
-        if not len(high) or not len(low):  # nothing to rank: everything is as the labels say
-            self.cut = -1.0 if len(high) else 1.0
-            return
-        pairs = x[rng.choice(high, PAIRS)] - x[rng.choice(low, PAIRS)]
-        for _ in range(30):  # Newton steps on the logistic loss of the score differences
-            p = 1 / (1 + np.exp(np.clip(pairs @ self.weights, -30, 30)))
-            gradient = pairs.T @ p / PAIRS - 1e-3 * self.weights
-            curve = (pairs * (p * (1 - p))[:, None]).T @ pairs / PAIRS + 1e-3 * np.eye(x.shape[1])
-            self.weights += np.linalg.solve(curve, gradient)
-        scores = np.sort(x @ self.weights)
-        below = len(low)
-        self.cut = float((scores[below - 1] + scores[below]) / 2)
-        self.unit = float(scores.std()) / 4 + 1e-9
+    def __init__(self, centre: np.ndarray, scale: np.ndarray):
+        self.centre, self.scale = centre, scale
+        self.weights, self.cut, self.unit = np.zeros(len(centre)), -1.0, 1.0
+
+    def raw(self, features: np.ndarray) -> np.ndarray:
+        return ((features - self.centre) / self.scale) @ self.weights
 
     def score(self, features: np.ndarray) -> np.ndarray:
-        raw = ((features - self.centre) / self.scale) @ self.weights
-        return 1 / (1 + np.exp(-np.clip((raw - self.cut) / self.unit, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip((self.raw(features) - self.cut) / self.unit, -30, 30)))
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", id_col: str = "doc_id",
-        text_col: str = "text") -> Ranking | None:
-    """Learn from a bounded sample of the labelled documents outside the held-out third; None without any."""
+def labelled_features(docs: DataFrame, labels: DataFrame, label: str, id_col: str, text_col: str) -> DataFrame:
+    """Features ``x`` and ``label`` of all labelled documents outside the held-out third, each different text once.
+
+    Features are taken before the labels are joined, so that no text is shuffled."""
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             x = text_features(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array([r.tobytes() for r in x], pa.binary())],
-                                             ["label", "x"])
+            yield pa.RecordBatch.from_arrays([batch.column("_id"), batch.column("_h"),
+                                              pa.array([r.tobytes() for r in x], pa.binary())], ["_id", "_h", "x"])
+
+    texts = docs.where(~held_out(id_col)).select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_h"),
+                                                 F.col(text_col).alias("text"))
+    rows = texts.mapInArrow(features, T.StructType([*texts.schema.fields[:2], T.StructField("x", T.BinaryType())]))
+    return rows.join(labelled_ids(labels, label, id_col=id_col), "_id").groupBy("_h").agg(
+        F.min_by(F.struct("x", "_label"), "_id").alias("_r")).select("_h", "_r.x", F.col("_r._label").alias("label"))
+
+
+def _matrix(rows: bytes) -> np.ndarray:
+    return np.frombuffer(rows).reshape(-1, N_KINDS + 6)
+
+
+def _blocks(rows: DataFrame) -> DataFrame:
+    """One row for each block of documents: the features of the good and of the bad ones."""
+    def pack(table: pa.Table) -> pa.Table:
+        table = table.sort_by("_h")
+        good = table["label"].to_numpy() == 1
+        return pa.table({"good": pa.array([b"".join(table["x"].filter(pa.array(good)).to_pylist())], pa.binary()),
+                         "bad": pa.array([b"".join(table["x"].filter(pa.array(~good)).to_pylist())], pa.binary())})
+
+    number = -(-max(rows.count(), 1) // BLOCK)
+    return rows.groupBy(F.pmod("_h", F.lit(number)).alias("_block")).applyInArrow(pack, "good binary, bad binary")
+
+
+def _added(blocks: DataFrame, sums: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``sums(good, bad)`` over all blocks; each task sends one array."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            for good, bad in zip(batch["good"].to_pylist(), batch["bad"].to_pylist()):
+                total = total + sums(_matrix(good), _matrix(bad))
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+
+    return np.sum([np.frombuffer(r.total) for r in blocks.mapInArrow(run, "total binary").toLocalIterator()], axis=0)
+
+
+def _threshold(scores: DataFrame, below: int, n: int) -> float:
+    """The middle between the ``below`` lowest of ``n`` scores and the others."""
+    margin = 1e-3 + 2 / n
+    low, high = scores.agg(F.percentile_approx(
+        "score", [max(0.0, below / n - margin), min(1.0, below / n + margin)], 10_000)).first()[0]
+    before = scores.where(F.col("score") < low).count()
+    near = scores.where(F.col("score").between(low, high)).groupBy("score").count().orderBy("score").toArrow()
+    values, upto = near["score"].to_numpy(), before + np.cumsum(near["count"].to_numpy())
+    return float(values[np.searchsorted(upto, [below, below + 1])].mean())
+
+
+def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", id_col: str = "doc_id",
+        text_col: str = "text") -> Ranking | None:
+    """Learn from all labelled documents outside the held-out third; None without any."""
+    blocks = saved(_blocks(saved(labelled_features(docs, labels, label, id_col, text_col), "quality-features")),
+                   "quality-blocks")
+    size = N_KINDS + 6
+
+    def moments(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+        x = np.concatenate([good, bad])
+        return np.concatenate([[len(good), len(bad), len(good) * len(bad)], x.sum(axis=0), (x * x).sum(axis=0)])
 
-    known = with_labels(docs, labelled_ids(labels, label, LABELLED, id_col), id_col, text_col).select("text", "label")
-    rows = known.mapInArrow(features, "label int, x binary").toArrow()
-    if not rows.num_rows:
+    found = _added(blocks, moments)
+    if not np.ndim(found):
         return None
-    return Ranking(np.array([np.frombuffer(x) for x in rows["x"].to_pylist()]), rows["label"].to_numpy() == 1)
+    (high, low, pairs), n = found[:3], found[0] + found[1]
+    centre = found[3:3 + size] / n
+    model = Ranking(centre, np.sqrt(np.maximum(found[3 + size:] / n - centre**2, 0)) + 1e-6)
+    if not pairs:  # nothing to rank: everything is as most labels say
+        model.cut = -1.0 if high >= low else 1.0
+        return model
+
+    def slopes(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
+        x, y = (good - model.centre) / model.scale, (bad - model.centre) / model.scale
+        p = 1 / (1 + np.exp(np.clip((x @ model.weights)[:, None] - y @ model.weights, -30, 30)))
+        q = p * (1 - p)
+        cross = x.T @ q @ y
+        curve = (x.T * q.sum(axis=1)) @ x + (y.T * q.sum(axis=0)) @ y - cross - cross.T
+        return np.concatenate([p.sum(axis=1) @ x - p.sum(axis=0) @ y, curve.ravel()])
+
+    for _ in range(30):  # Newton steps on the logistic loss of the score differences
+        total = _added(blocks, slopes) / pairs
+        step = np.linalg.solve(total[size:].reshape(size, size) + 1e-3 * np.eye(size), total[:size] - 1e-3 * model.weights)
+        model.weights = model.weights + step
+        if np.abs(step).max() < 1e-6:
+            break
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for x in batch["good"].to_pylist() + batch["bad"].to_pylist():
+                yield pa.RecordBatch.from_arrays([pa.array(model.raw(_matrix(x)))], ["score"])
+
+    scores = saved(blocks.mapInArrow(score, "score double"), "quality-scores")
+    model.cut = _threshold(scores, int(low), int(n))
+    model.unit = scores.agg(F.stddev_pop("score")).first()[0] / 4 + 1e-9
+    return model
 
 
 def score_quality(docs: DataFrame, model: Ranking | None, text_col: str = "text") -> DataFrame:

@@ -10,10 +10,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from postlake.llm import language_id, quality_classifier, toxicity
-from postlake.llm.common import read_parquet
+from postlake.llm.common import held_out, read_parquet
 from postlake.llm.mixing import mix_sources, mixed_rows
 from postlake.llm.packing import best_fit, evolve, pack_texts
 from postlake.llm.quality_rules import judge_quality
@@ -188,6 +189,21 @@ def test_scores_of_held_out_texts(spark, sf, job, label, least):
     assert np.mean(right) > least
 
 
+def test_quality_is_learned_from_every_labelled_text(spark):
+    # Made up: a good text in upper case for every 99 bad ones in lower case, more than several blocks hold.
+    n = 21_000
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 100 == 0, F.concat(F.lit("WORD "), "id"))
+                                 .otherwise(F.concat(F.lit("word "), "id")).alias("text"))
+    docs = docs.union(spark.range(n, n + 12_000).select("id", F.concat(F.lit("word "), "id")))
+    labels = docs.select("doc_id", F.col("text").startswith("WORD").cast("int").alias("quality"))
+    features = quality_classifier.labelled_features(docs, labels, "quality", "doc_id", "text")
+    assert features.count() == docs.where(~held_out()).count() > 20_000
+    model = quality_classifier.fit(docs, labels)
+    assert quality_classifier.good_rows(docs, model).where("text LIKE 'WORD%'").count() == n // 100
+    assert quality_classifier.good_rows(docs, model).count() == n // 100
+    assert quality_classifier.fit(docs, labels.limit(0)) is None
+
+
 def test_disguised_words_are_restored(spark):
     # Mild insults, disguised here on purpose.
     docs = spark.createDataFrame([(1, "the idiot is stupid and the clown is a loser " * 50, None, None)], DOCS)
