@@ -213,3 +213,15 @@ def test_history_table_has_a_folder_for_each_day(spark, sf):
     table = RR.posts_history_table(spark, sf, "posts_history_days")
     days = spark.table(table).select("snapshot_date").distinct().count()
     assert spark.sql(f"SHOW PARTITIONS {table}").count() == days
+
+
+def test_tables_with_many_folders_have_no_checksum_files(spark, tmp_path):
+    from postlake.schemas import RAW_WIDE_ROWS
+    rows = [(f"{c}{d}", None, c, f"2024-01-0{d}", f"Title {n}", str(n), "u", *[None] * 11)  # made up for the test
+            for c in "ab" for d in (1, 2) for n in (1, 3)]
+    raw = spark.createDataFrame(rows, RAW_WIDE_ROWS).withColumn("landed_at", F.expr("TIMESTAMP_NTZ '2024-01-09 00:00:00'"))
+    raw.write.parquet(f"{tmp_path}/raw_wide_rows.parquet")
+    for _ in range(2):  # the second landing replaces the first
+        raw_zone.land(raw, f"{tmp_path}/zone")
+    assert not list(tmp_path.joinpath("zone").rglob("*.crc"))
+    assert raw_zone.read_zone(spark, f"{tmp_path}/zone").count() == len(rows)
