@@ -216,6 +216,7 @@ def test_history_table_has_a_folder_for_each_day(spark, sf):
 
 
 def test_tables_with_many_folders_have_no_checksum_files(spark, tmp_path):
+    from postlake.plans import raw_reports as RR
     from postlake.schemas import RAW_WIDE_ROWS
     rows = [(f"{c}{d}", None, c, f"2024-01-0{d}", f"Title {n}", str(n), "u", *[None] * 11)  # made up for the test
             for c in "ab" for d in (1, 2) for n in (1, 3)]
@@ -225,3 +226,7 @@ def test_tables_with_many_folders_have_no_checksum_files(spark, tmp_path):
         raw_zone.land(raw, f"{tmp_path}/zone")
     assert not list(tmp_path.joinpath("zone").rglob("*.crc"))
     assert raw_zone.read_zone(spark, f"{tmp_path}/zone").count() == len(rows)
+    curated = RR.curate_all_snapshots(spark, str(tmp_path))
+    folders = {os.path.dirname(f.removeprefix("file:")) for f in curated.inputFiles()}
+    assert len(folders) == 4 and not [f for d in folders for f in os.listdir("/" + d.lstrip("/")) if f.endswith(".crc")]
+    assert sorted(r.score_normalized for r in curated.collect()) == [0.0] * 4 + [1.0] * 4
