@@ -230,3 +230,39 @@ def test_tables_with_many_folders_have_no_checksum_files(spark, tmp_path):
     folders = {os.path.dirname(f.removeprefix("file:")) for f in curated.inputFiles()}
     assert len(folders) == 4 and not [f for d in folders for f in os.listdir("/" + d.lstrip("/")) if f.endswith(".crc")]
     assert sorted(r.score_normalized for r in curated.collect()) == [0.0] * 4 + [1.0] * 4
+
+
+# Names with characters that folder names escape (made up for the test).
+ODD_COMMUNITIES = ["a:b", "ü x", "50%", "a+b", "%41", None]
+
+
+def test_a_new_zone_has_the_same_files_as_a_replaced_one(spark, tmp_path):
+    rows = [(c, f"2024-01-0{d}", t, None if d > 1 else "u") for c in ODD_COMMUNITIES for d in (1, 2) for t in [*ODD_TITLES, "", None]]
+    df = spark.createDataFrame(rows, "community string, snapshot_date string, title string, url string").coalesce(1)
+    df = df.sortWithinPartitions("community", "snapshot_date")
+    assert csv.write_new_csv(df, f"{tmp_path}/new", raw_zone.PARTITIONS)
+    assert not csv.write_new_csv(df, f"{tmp_path}/new", raw_zone.PARTITIONS)  # days of an existing zone are replaced
+    csv.write_csv(df, f"{tmp_path}/old", partition_by=raw_zone.PARTITIONS, dynamic=True)
+    new, old = ({str(f.parent.relative_to(tmp_path / name)): f.read_bytes() for f in (tmp_path / name).rglob("*.csv")}
+                for name in ("new", "old"))
+    assert new == old and len(new) == 2 * len(ODD_COMMUNITIES)
+    assert sorted(os.listdir(tmp_path)) == ["new", "old"]  # no drafts are left
+
+
+def test_a_failed_landing_leaves_no_zone(spark, tmp_path):
+    df = spark.range(0, 9, 1, 3).selectExpr("'c' AS community", "'2024-01-01' AS snapshot_date", "id", "if(id = 8, raise_error('stopped'), 'x') AS title")
+    with pytest.raises(Exception, match="stopped"):
+        raw_zone.land(df, str(tmp_path))
+    assert not os.listdir(tmp_path)
+
+
+def test_whole_zone_takes_its_keys_from_the_paths(spark, tmp_path):
+    """Discovering partitions takes time that grows with the square of their number."""
+    rows = [(c, "2024-01-01", str(n), *[None] * 13) for c in ODD_COMMUNITIES for n in range(3)]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in (*raw_zone.PARTITIONS, *WIDE_COLUMNS)])
+    df = spark.createDataFrame(rows, schema)
+    raw_zone.land(df, f"{tmp_path}/community=x/snapshot_date=y")
+    for reader in (pipelines.read_landed(spark, f"{tmp_path}/community=x/snapshot_date=y"),
+                   raw_zone.read_whole_zone(spark, f"{tmp_path}/community=x/snapshot_date=y", WIDE_TEXT)):
+        assert "PartitionFilters: []" in reader._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, (tuple(map(str, r[:3])) for r in reader.collect()))) == sorted(str((str(c), d, t)) for c, d, t, *_ in rows)
